@@ -12,6 +12,10 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+# bumped whenever what a job stores changes shape, so old stores and stream
+# checkpoints are never resumed by a job that would read them differently
+LAYOUT_VERSION = "v1"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder from ``spark.checkpoint.dir``."""
@@ -26,4 +30,4 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, root: str, *parts: str) -> str:
     """A stable folder for results derived from the data folder ``root``."""
     tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return "/".join([shared_dir(spark), "bookahead", tag, *parts])
+    return "/".join([shared_dir(spark), "bookahead", LAYOUT_VERSION, tag, *parts])
