@@ -22,12 +22,15 @@ def _col(c: Column | str) -> Column:
 
 def snapshot_city(key: Column | str) -> Column:
     """Text before the first ``_``, kept exactly (case, blanks and accents)."""
-    return F.split_part(_col(key), F.lit("_"), F.lit(1))
+    return F.substring_index(_col(key), "_", 1)
 
 
 def snapshot_scrape_date(key: Column | str) -> Column:
     """Text between the first and second ``_`` as a date, NULL if not one."""
-    return parse_ymd(F.split_part(_col(key), F.lit("_"), F.lit(2)))
+    k = _col(key)
+    # substring_index is far cheaper per row than splitting into an array; a
+    # key without a second part yields text that is not a date
+    return parse_ymd(F.substring_index(F.substring_index(k, "_", 2), "_", -1))
 
 
 def snapshot_kind(key: Column | str) -> Column:

@@ -29,7 +29,9 @@ def parse_ymd(text: Column | str) -> Column:
     the empty string are NULL.
     """
     t = _col(text)
-    return F.when(t.rlike(YMD_PATTERN), F.try_to_date(t, "yyyy-M-d"))
+    # once the pattern holds, a date cast accepts exactly that form and
+    # rejects impossible days such as 2019-02-30
+    return F.when(t.rlike(YMD_PATTERN), t.try_cast("date"))
 
 
 def parse_listing_id(text: Column | str) -> Column:

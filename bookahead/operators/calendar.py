@@ -50,6 +50,20 @@ def counted_rows_condition() -> F.Column:
     )
 
 
+def _counted_rows(tagged: DataFrame, extra: list[F.Column]) -> DataFrame:
+    """Keep counted rows with their typed columns, parsing each row once.
+
+    A plain filter on the parsed values would be pushed below the projection
+    and parse every row twice; generating zero or one row per input keeps the
+    parse in one projection.
+    """
+    row = F.struct(
+        "city", "scrape_date", F.col("listing_id_value").alias("listing_id"), F.col("date_value").alias("date"),
+        "available", *extra,
+    )
+    return tagged.select(F.inline(F.when(counted_rows_condition(), F.array(row))))
+
+
 def normalize_calendar(raw: DataFrame, key_col: str = "snapshot_key") -> DataFrame:
     """Typed calendar rows tagged with their file's city and scrape date.
 
@@ -57,33 +71,14 @@ def normalize_calendar(raw: DataFrame, key_col: str = "snapshot_key") -> DataFra
     parse, are left out (see :func:`calendar_rejects`); repeats are kept and
     ``available`` is carried unchanged.
     """
-    return (
-        tag_calendar(raw.select(key_col, "listing_id", "date", "available"), key_col)
-        .where(counted_rows_condition())
-        .select(
-            "city",
-            "scrape_date",
-            F.col("listing_id_value").alias("listing_id"),
-            F.col("date_value").alias("date"),
-            "available",
-        )
-    )
+    tagged = tag_calendar(raw.select(key_col, "listing_id", "date", "available"), key_col)
+    return _counted_rows(tagged, [])
 
 
 def normalize_calendar_priced(raw: DataFrame, key_col: str = "snapshot_key") -> DataFrame:
     """:func:`normalize_calendar` plus the nightly ``price`` as a decimal."""
-    return (
-        tag_calendar(raw.select(key_col, "listing_id", "date", "available", "price"), key_col)
-        .where(counted_rows_condition())
-        .select(
-            "city",
-            "scrape_date",
-            F.col("listing_id_value").alias("listing_id"),
-            F.col("date_value").alias("date"),
-            "available",
-            parse_price("price").alias("price"),
-        )
-    )
+    tagged = tag_calendar(raw.select(key_col, "listing_id", "date", "available", "price"), key_col)
+    return _counted_rows(tagged, [parse_price("price").alias("price")])
 
 
 def calendar_rejects(raw: DataFrame, key_col: str = "snapshot_key") -> DataFrame:
@@ -127,10 +122,22 @@ def lead_time_history(observations: DataFrame) -> DataFrame:
 
 
 def history_from_rows(raw: DataFrame, key_col: str = "snapshot_key", closed: int = CLOSED) -> DataFrame:
-    """Raw calendar rows straight to the history (no explicit de-duplication:
-    the minimum is insensitive to repeats, and the partial aggregate removes
-    them before the shuffle anyway)."""
-    return lead_time_history(observation_lead_times(normalize_calendar(raw, key_col), closed))
+    """Raw calendar rows straight to the history.
+
+    No explicit de-duplication: the minimum ignores repeats and the partial
+    aggregate removes them before the shuffle.  Rows that do not count get a
+    NULL lead instead of being filtered first: a filter on the parsed values
+    would be pushed below the projection and parse every row twice, while a
+    NULL simply drops out of the minimum, and a key whose rows all failed
+    ends with a NULL minimum and is removed after the aggregate.
+    """
+    t = tag_calendar(raw.select(key_col, "listing_id", "date", "available"), key_col)
+    lead = F.when(counted_rows_condition(), F.when(
+        F.col("available") == "t", F.datediff("date_value", "scrape_date")).otherwise(F.lit(closed)))
+    agg = t.groupBy(
+        "city", F.col("listing_id_value").alias("listing_id"), F.col("date_value").alias("date")
+    ).agg(F.min(lead).cast("int").alias("lead_time"))
+    return agg.where(F.col("lead_time").isNotNull())
 
 
 def usable_lead_times(history: DataFrame, cutoff: int = USABLE_CUTOFF, closed: int = CLOSED) -> DataFrame:
