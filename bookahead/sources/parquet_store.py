@@ -19,6 +19,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet; with ``partition_by`` only written partitions are replaced."""
+    if partition_by:
+        # few files per partition folder; a folder too large for one task is split
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
