@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookahead.functions.keys import snapshot_city
 from bookahead.operators import calendar as cal
 from bookahead.plans.sql_views import LEAD_HISTORY, NORMALIZED_CALENDAR, TAGGED_CALENDAR
 from bookahead.plans.workspace import work_dir
 from bookahead.sources import tables
-from bookahead.sources.parquet_store import read_stored, write_table
+from bookahead.sources.parquet_store import path_exists, read_stored, write_table
 
 HISTORY_COLUMNS = ["city", "listing_id", "date", "lead_time"]
 
@@ -44,24 +47,42 @@ def history_of(spark: SparkSession, root: str) -> DataFrame:
     return cal.history_from_rows(tables.calendar_rows(spark, root))
 
 
-def store_history(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
+def input_fingerprint(df: DataFrame) -> str:
+    """A short digest of the files a scan reads: the same input gives the same digest."""
+    return hashlib.sha1("\n".join(sorted(df.inputFiles())).encode("utf-8")).hexdigest()[:16]
+
+
+def store_history(spark: SparkSession, raw: DataFrame, target: str, city_groups: int = 1) -> DataFrame:
     """Compute and store the history and its rejects under ``target``.
 
     The history is written partitioned by city with dynamic partition
-    overwrite, so a rerun replaces it instead of appending, and a stopped run
-    leaves the previous table readable.  Rejected rows go to their own table
-    beside it.
+    overwrite, so a rerun replaces cities instead of appending them, and a
+    stopped write leaves the previous table readable.  With ``city_groups``
+    above one, cities are split into that many groups by a stable hash and
+    each group is its own write; a marker records every finished group of
+    this input, so a rerun after a stop skips the finished cities and
+    redoes only the rest.  Rejected rows go to their own table beside it.
     """
-    history = cal.history_from_rows(raw)
-    write_table(history, f"{target}/history", partition_by=["city"])
+    run = input_fingerprint(raw)
+    progress = f"{target}/_progress/{run}"
+    done = set()
+    if path_exists(spark, progress):
+        done = {int(r["group"]) for r in spark.read.json(progress).select("group").collect()}
+    group_of = F.pmod(F.xxhash64(snapshot_city("snapshot_key")), F.lit(city_groups))
+    for g in range(city_groups):
+        if g in done:
+            continue
+        part = raw if city_groups == 1 else raw.where(group_of == g)
+        write_table(cal.history_from_rows(part), f"{target}/history", partition_by=["city"])
+        spark.createDataFrame([(g,)], "group int").coalesce(1).write.mode("append").json(progress)
     write_table(cal.calendar_rejects(raw), f"{target}/rejects")
     return read_stored(spark, f"{target}/history", HISTORY_COLUMNS)
 
 
-def build_leadtime_history(spark: SparkSession, root: str) -> DataFrame:
+def build_leadtime_history(spark: SparkSession, root: str, city_groups: int = 4) -> DataFrame:
     """Every calendar snapshot to the stored lead-time history."""
     target = work_dir(spark, root, "leadtime")
-    return store_history(spark, tables.calendar_rows(spark, root), target)
+    return store_history(spark, tables.calendar_rows(spark, root), target, city_groups)
 
 
 def calendar_rejects(spark: SparkSession, root: str) -> DataFrame:

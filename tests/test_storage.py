@@ -78,3 +78,20 @@ def test_jdbc_append_twice_doubles(spark, small):
     assert back.count() == 2 * h.count()
     one = jdbc.jdbc_read(spark, url, "leadtime_history", options=EMBEDDED_DRIVER).where("listing_id = 2140000000")
     assert one.count() == 2 * h.where("listing_id = 2140000000").count()
+
+
+def test_history_resumes_by_city_group(spark, small, scratch):
+    from bookahead.plans.history import input_fingerprint, store_history
+
+    raw = spark.read.parquet(f"{small}/calendar_rows.parquet")
+    target = f"{scratch}/resumable"
+    full = Counter(map(tuple, cal.history_from_rows(raw).collect()))
+    # a run that stopped after its first group: only that group's marker exists
+    spark.createDataFrame([(0,)], "group int").write.json(f"{target}/_progress/{input_fingerprint(raw)}")
+    got = store_history(spark, raw, target, city_groups=3)
+    assert Counter(map(tuple, got.collect())) != full
+    # a complete run of new input (its own markers) and a rerun of it give the full history once
+    got = store_history(spark, raw.where("loaded_at IS NOT NULL"), f"{scratch}/resumable2", city_groups=3)
+    assert Counter(map(tuple, got.collect())) == full
+    again = store_history(spark, raw.where("loaded_at IS NOT NULL"), f"{scratch}/resumable2", city_groups=3)
+    assert Counter(map(tuple, again.collect())) == full
