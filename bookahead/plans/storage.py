@@ -19,7 +19,7 @@ from bookahead.plans.locations import locations_of
 from bookahead.plans.sql_views import LEAD_HISTORY, NORMALIZED_CALENDAR
 from bookahead.plans.workspace import work_dir
 from bookahead.sources import clustered, jdbc, tables
-from bookahead.sources.versioned_table import VersionedTable, bucket_of
+from bookahead.sources.versioned_table import VersionedTable
 
 HISTORY_COLUMNS = ["city", "listing_id", "date", "lead_time"]
 HISTORY_DDL_TYPES = "city VARCHAR(200)"
@@ -118,32 +118,26 @@ def history_changes_of(stored: DataFrame | None, batch_history: DataFrame) -> Da
         *cal.HISTORY_KEY, F.col("old_lead_time").cast("int"), F.col("new_lead_time").cast("int"))
 
 
+def history_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The served history: deltas fold into the base by the minimum lead per key."""
+    return VersionedTable(spark, path, combine=cal.lead_time_history)
+
+
 def merge_history(table: VersionedTable, batch_history: DataFrame) -> DataFrame:
     """Upsert a batch's history into the served table, keeping the smaller lead.
 
-    Only the (city, bucket) partitions holding changed keys are rewritten, and
-    the new version becomes visible in one manifest commit.  Merging the same
-    batch again finds no change and commits nothing.  Returns the changes.
+    Only keys the batch adds or lowers are written, as delta folders of their
+    partitions, and the new version becomes visible in one manifest commit.
+    Merging the same batch again finds no change and commits nothing.
+    Partitions that gathered many deltas are then compacted.  Returns the
+    changes.
     """
     stored = table.read()
     changes = history_changes_of(stored, batch_history).cache()
     try:
-        touched = [
-            (r["city"], int(r["b"]))
-            for r in changes.select("city", bucket_of(F.col("listing_id"), table.buckets).alias("b")).distinct().collect()
-        ]
-        if touched:
-            cities = sorted({c for c, _ in touched})
-            keep = stored.where(F.col("city").isin(cities)) if stored is not None else None
-            upd = changes.select(*cal.HISTORY_KEY, F.col("new_lead_time").alias("lead_time"))
-            if keep is not None:
-                keep = keep.withColumn("_b", bucket_of(F.col("listing_id"), table.buckets)).join(
-                    F.broadcast(table.spark.createDataFrame(touched, "city string, _b int")), ["city", "_b"], "left_semi"
-                ).drop("_b")
-                merged = keep.unionByName(upd).groupBy(*cal.HISTORY_KEY).agg(F.min("lead_time").alias("lead_time"))
-            else:
-                merged = upd
-            table.replace_partitions(merged, partitions=touched)
+        if changes.limit(1).count() > 0:
+            table.add_deltas(changes.select(*cal.HISTORY_KEY, F.col("new_lead_time").alias("lead_time")))
+            table.compact()
         return changes
     finally:
         changes.unpersist()
@@ -151,7 +145,7 @@ def merge_history(table: VersionedTable, batch_history: DataFrame) -> DataFrame:
 
 def _served(spark, root, name, cutoff):
     """The served history table under the work folder, first loaded from rows before ``cutoff``."""
-    table = VersionedTable(spark, work_dir(spark, root, name))
+    table = history_table(spark, work_dir(spark, root, name))
     if table.version() == 0:
         table.replace_partitions(cal.history_from_rows(_rows_before(spark, root, cutoff)))
     return table
@@ -211,7 +205,7 @@ def refresh_cities(table: VersionedTable, rows: DataFrame, cities: list[str]) ->
 def refresh_city_history(spark: SparkSession, root: str, cities: tuple[str, ...] = REFRESH_CITIES,
                          cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Rebuild the chosen cities' history; other cities' stored partitions stay as they are."""
-    table = VersionedTable(spark, work_dir(spark, root, "refreshed_history"))
+    table = history_table(spark, work_dir(spark, root, "refreshed_history"))
     if table.version() == 0:
         table.replace_partitions(cal.history_from_rows(_rows_before(spark, root, cutoff)))
     refresh_cities(table, tables.calendar_rows(spark, root), list(cities))

@@ -9,9 +9,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from bookahead.operators import calendar as cal
-from bookahead.plans.storage import EMBEDDED_DRIVER, embedded_url, export_history, merge_history, refresh_cities
+from bookahead.plans.storage import (
+    EMBEDDED_DRIVER,
+    embedded_url,
+    export_history,
+    history_table,
+    merge_history,
+    refresh_cities,
+)
 from bookahead.sources import clustered, jdbc
-from bookahead.sources.versioned_table import VersionedTable
 
 
 def history(spark, folder):
@@ -42,11 +48,18 @@ def test_clustered_files_have_disjoint_sorted_ranges(spark, small, scratch):
 def test_merge_is_idempotent_and_equals_full_history(spark, small, scratch):
     rows = spark.read.parquet(f"{small}/calendar_rows.parquet")
     cutoff = dt.datetime(2019, 1, 1)
-    table = VersionedTable(spark, f"{scratch}/served")
+    table = history_table(spark, f"{scratch}/served")
     table.replace_partitions(cal.history_from_rows(rows.where(F.col("loaded_at") < cutoff)))
     batch = cal.history_from_rows(rows.where(F.col("loaded_at") >= cutoff))
-    merge_history(table, batch)
+    base_dirs = {e["dir"] for e in table.entries()}
+    changes = merge_history(table, batch).count()
     v = table.version()
+    # only changed keys were written: the earlier folders all stay, new ones are deltas
+    assert base_dirs <= {e["dir"] for e in table.entries()}
+    added = [e for e in table.entries() if e["dir"] not in base_dirs]
+    assert added and all(e["kind"] == "delta" for e in added)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(
+        *[f"{scratch}/served/{e['dir']}" for e in added]).count() == changes
     after_first = Counter(map(tuple, table.read().select("city", "listing_id", "date", "lead_time").collect()))
     merge_history(table, batch)
     assert table.version() == v
@@ -57,7 +70,7 @@ def test_merge_is_idempotent_and_equals_full_history(spark, small, scratch):
 def test_refresh_touches_only_chosen_cities(spark, small, scratch):
     rows = spark.read.parquet(f"{small}/calendar_rows.parquet")
     cutoff = dt.datetime(2019, 1, 1)
-    table = VersionedTable(spark, f"{scratch}/refreshed")
+    table = history_table(spark, f"{scratch}/refreshed")
     before = cal.history_from_rows(rows.where(F.col("loaded_at") < cutoff))
     table.replace_partitions(before)
     dirs_before = {e["dir"] for e in table.entries() if e["city"] != "brenna"}
@@ -95,3 +108,18 @@ def test_history_resumes_by_city_group(spark, small, scratch):
     assert Counter(map(tuple, got.collect())) == full
     again = store_history(spark, raw.where("loaded_at IS NOT NULL"), f"{scratch}/resumable2", city_groups=3)
     assert Counter(map(tuple, again.collect())) == full
+
+
+def test_many_merges_compact_and_keep_minimum(spark, scratch):
+    import datetime as dt2
+
+    table = history_table(spark, f"{scratch}/compacted")
+    schema = "city string, listing_id bigint, date date, lead_time int"
+    table.replace_partitions(spark.createDataFrame([("porto", 1, dt2.date(2019, 1, 1), 50)], schema))
+    for lead in range(40, 28, -1):
+        merge_history(table, spark.createDataFrame([("porto", 1, dt2.date(2019, 1, 1), lead),
+                                                    ("porto", 1, dt2.date(2019, 1, 2), 60 - lead)], schema))
+    deltas = [e for e in table.entries() if e["kind"] == "delta"]
+    assert len(deltas) <= 8
+    got = {(r.listing_id, r.date): r.lead_time for r in table.read().collect()}
+    assert got == {(1, dt2.date(2019, 1, 1)): 29, (1, dt2.date(2019, 1, 2)): 20}
