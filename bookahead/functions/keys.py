@@ -53,3 +53,18 @@ def snapshot_key_from_href(href: Column | str) -> Column:
     date = F.split_part(h, F.lit("/"), F.lit(-3))
     name = F.regexp_replace(F.split_part(h, F.lit("/"), F.lit(-1)), r"\.gz$", "")
     return F.when(city.isNotNull(), F.concat(city, F.lit("_"), date, F.lit("_"), name))
+
+
+def snapshot_key(city: Column | str, scrape_date: Column | str, kind: Column | str) -> Column:
+    """The object key ``<city>_<yyyy-MM-dd>_<kind>.csv`` rebuilt from its parts."""
+    return F.concat(_col(city), F.lit("_"), F.date_format(_col(scrape_date), "yyyy-MM-dd"), F.lit("_"),
+                    _col(kind), F.lit(".csv"))
+
+
+def key_from_file_name(name: Column | str) -> Column:
+    """The object key of a stored file from Spark's ``_metadata.file_name``.
+
+    Spark reports file names percent-encoded; a literal ``+`` must survive
+    the decoding, so it is protected first.
+    """
+    return F.try_url_decode(F.replace(_col(name), F.lit("+"), F.lit("%2B")))

@@ -53,3 +53,13 @@ def parse_coordinate(text: Column | str) -> Column:
     """Coordinate text read as a decimal number; a comma decimal is not one."""
     t = _col(text)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
+def prior_year_date(date: Column | str, days: int = 364) -> Column:
+    """The same weekday 52 weeks earlier (always 364 days, also across 29 February)."""
+    return F.date_sub(_col(date), days)
+
+
+def month_of_year(date: Column | str) -> Column:
+    """Month number, 1 to 12."""
+    return F.month(_col(date))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookahead.functions.advice import booking_status, format_response, parse_response, truncate_average
-from bookahead.functions.parse import parse_ymd
+from bookahead.functions.parse import month_of_year, parse_ymd, prior_year_date
 from bookahead.functions.urls import is_listing_page, listing_id_from_url, url_host, url_path
 from bookahead.operators.calendar import usable_lead_times
 
@@ -51,7 +51,7 @@ def prior_year_lookup(requests: DataFrame, history: DataFrame, offset_days: int
     was recorded.  No nearby date is tried.
     """
     req = requests.where(F.col("listing_id").isNotNull() & F.col("travel_date").isNotNull()).select(
-        "request_id", "listing_id", "travel_date", F.date_sub("travel_date", offset_days).alias("looked_date")
+        "request_id", "listing_id", "travel_date", prior_year_date("travel_date", offset_days).alias("looked_date")
     )
     wanted = req.select("listing_id").distinct()
     lookup = (
@@ -73,8 +73,8 @@ def answer_requests(requests: DataFrame, history: DataFrame, offset_days: int =
     """
     req = requests.select(
         "request_id", "listing_id", "travel_date", *[c for c in ["requested_at"] if c in requests.columns],
-        F.date_sub("travel_date", offset_days).alias("looked_date"),
-        F.month("travel_date").alias("month"),
+        prior_year_date("travel_date", offset_days).alias("looked_date"),
+        month_of_year("travel_date").alias("month"),
     )
     wanted = req.where(F.col("listing_id").isNotNull()).select("listing_id").distinct()
     h = history.join(wanted, "listing_id", "left_semi")
