@@ -121,7 +121,8 @@ def lead_time_history(observations: DataFrame) -> DataFrame:
     return observations.groupBy(*HISTORY_KEY).agg(F.min("lead_time").cast("int").alias("lead_time"))
 
 
-def history_from_rows(raw: DataFrame, key_col: str = "snapshot_key", closed: int = CLOSED) -> DataFrame:
+def history_from_rows(raw: DataFrame, key_col: str = "snapshot_key", closed: int = CLOSED,
+                      only: DataFrame | None = None) -> DataFrame:
     """Raw calendar rows straight to the history.
 
     No explicit de-duplication: the minimum ignores repeats and the partial
@@ -130,8 +131,16 @@ def history_from_rows(raw: DataFrame, key_col: str = "snapshot_key", closed: int
     would be pushed below the projection and parse every row twice, while a
     NULL simply drops out of the minimum, and a key whose rows all failed
     ends with a NULL minimum and is removed after the aggregate.
+
+    ``only`` (columns ``listing_id`` and optionally ``city``) restricts the
+    history to those listings with a semi-join applied to the parsed rows,
+    before anything is shuffled; adaptive execution broadcasts it when small.
     """
     t = tag_calendar(raw.select(key_col, "listing_id", "date", "available"), key_col)
+    if only is not None:
+        keys = [c for c in ("city", "listing_id") if c in only.columns]
+        wanted = only.select(*keys).distinct().withColumnRenamed("listing_id", "listing_id_value")
+        t = t.join(wanted, [k if k != "listing_id" else "listing_id_value" for k in keys], "left_semi")
     lead = F.when(counted_rows_condition(), F.when(
         F.col("available") == "t", F.datediff("date_value", "scrape_date")).otherwise(F.lit(closed)))
     agg = t.groupBy(

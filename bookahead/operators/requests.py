@@ -29,8 +29,12 @@ PRIOR_YEAR_DAYS = 364
 
 
 def distinct_requests(visits: DataFrame) -> DataFrame:
-    """One row per request id (a logged copy is identical to its original)."""
-    return visits.dropDuplicates(["request_id"])
+    """One row per request id.
+
+    A logged copy is identical to its original, so whole-row de-duplication
+    (a hash aggregate on the row) gives one row per id.
+    """
+    return visits.dropDuplicates()
 
 
 def listing_requests(visits: DataFrame, host: str = SITE_HOST, prefix: str = LISTING_PREFIX) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookahead.operators import calendar as cal
 from bookahead.operators import requests as rq
@@ -52,8 +53,15 @@ final AS (
   FROM answers)"""
 
 
+def _history_for(spark, root, requests):
+    """The history of the requested listings only (semi-joined before the aggregate)."""
+    wanted = requests.where(F.col("listing_id").isNotNull()).select("listing_id")
+    return cal.history_from_rows(tables.calendar_rows(spark, root), only=wanted)
+
+
 def prior_year_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return rq.prior_year_lookup(_requests(spark, root), _history(spark, root))
+    req = _requests(spark, root)
+    return rq.prior_year_lookup(req, _history_for(spark, root, req))
 
 
 PRIOR_YEAR_LOOKUP_SQL = f"""WITH {_REQ_AND_HISTORY}
@@ -65,7 +73,8 @@ WHERE r.listing_id IS NOT NULL AND r.travel_date IS NOT NULL"""
 
 def answers_of(spark: SparkSession, root: str) -> DataFrame:
     """Answers with the request time kept (not stored)."""
-    return rq.answer_requests(_requests(spark, root), _history(spark, root))
+    req = _requests(spark, root)
+    return rq.answer_requests(req, _history_for(spark, root, req))
 
 
 def answer_visits(spark: SparkSession, root: str) -> DataFrame:

@@ -45,10 +45,19 @@ def test_city_dimension_is_broadcast(spark, small):
 
 
 def test_lookup_semi_join_reaches_below_history_aggregate(spark, small):
-    raw = spark.read.parquet(f"{small}/calendar_rows.parquet")
-    visits = spark.read.parquet(f"{small}/visits.parquet")
-    answers = rq.answer_requests(rq.listing_requests(visits), cal.history_from_rows(raw))
-    optimized = answers._jdf.queryExecution().optimizedPlan().toString()
-    # the requested-listing semi-join is applied to the calendar rows, before the history's aggregate
-    agg_pos = optimized.find("Aggregate [city")
-    assert agg_pos >= 0 and "LeftSemi" in optimized[agg_pos:]
+    from bookahead.plans import service
+
+    optimized = service.answers_of(spark, small)._jdf.queryExecution().optimizedPlan().treeString()
+    lines = optimized.splitlines()
+    found = False
+    for i, line in enumerate(lines):
+        if "Aggregate [city" in line:
+            depth = len(line) - len(line.lstrip(" :+-"))
+            for deeper in lines[i + 1:]:
+                d = len(deeper) - len(deeper.lstrip(" :+-"))
+                if d <= depth:
+                    break
+                if "Join LeftSemi" in deeper:
+                    found = True
+    # the requested listings filter the calendar rows before the history is aggregated
+    assert found
