@@ -7,9 +7,10 @@ few training rows the cell has:
 
     estimate(cell) = (sum(cell) + m * estimate(parent)) / (n(cell) + m)
 
-Fitting is a handful of ``groupBy`` aggregates with partial aggregation; the
-fitted tables have one row per cell (bounded by cities x calendar buckets),
-so scoring is a join with small tables that adaptive execution broadcasts.
+Fitting is one grouping-sets aggregate over the training rows (partial
+aggregation, one shuffle); the fitted table has one row per cell, bounded by
+cities x calendar buckets, so scoring joins small tables that adaptive
+execution broadcasts.
 """
 
 from __future__ import annotations
@@ -26,20 +27,38 @@ SPLIT_DATE = dt.date(2019, 7, 1)
 SHRINK = 20.0
 
 
-def _fit_levels(train: DataFrame, target: str, levels: list[list[str]], shrink: float) -> list[DataFrame]:
-    """Per level (coarse to fine): a table of keys with ``sum`` and ``n`` of the target."""
-    return [
-        train.groupBy(*keys).agg(F.sum(target).alias(f"s{i}"), F.count(F.lit(1)).alias(f"n{i}"))
-        for i, keys in enumerate(levels)
-    ]
+def _fit(train: DataFrame, target: str, levels: list[list[str]]) -> DataFrame:
+    """All levels in one pass: grouping sets over the training rows.
 
+    Returns one small table with the grouping columns, ``gid`` (which level a
+    row belongs to), and the target's ``s`` (sum) and ``n`` (count).
+    """
+    cols = list(dict.fromkeys(c for keys in levels for c in keys))
+    sets = [[]] + levels
+    return train.groupingSets(sets, *cols).agg(
+        F.sum(target).cast("double").alias("s"), F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
+    )
+
+
+def _gid(keys: list[str], cols: list[str]) -> int:
+    # grouping_id sets a bit for every column left out of the grouping, first column highest
+    return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
 
-def _score(rows: DataFrame, tables: list[DataFrame], levels: list[list[str]], prior: float, shrink: float) -> DataFrame:
-    """Join the fitted tables to ``rows`` and add the shrunk ``_estimate`` column."""
-    out = rows
-    est = F.lit(prior)
-    for i, (t, keys) in enumerate(zip(tables, levels)):
-        out = out.join(t, keys, "left") if keys else out.crossJoin(t)
+
+def _score(rows: DataFrame, fitted: DataFrame, levels: list[list[str]], shrink: float) -> DataFrame:
+    """Join each level of the fitted table to ``rows`` and add the shrunk ``_estimate``.
+
+    The overall mean is the prior of the coarsest level; each finer level is
+    pulled toward the estimate of the level above it.
+    """
+    cols = list(dict.fromkeys(c for keys in levels for c in keys))
+    top = fitted.where(F.col("gid") == _gid([], cols)).select((F.col("s") / F.col("n")).alias("_prior"))
+    out = rows.crossJoin(F.broadcast(top))
+    est = F.coalesce(F.col("_prior"), F.lit(0.0))
+    for i, keys in enumerate(levels):
+        level = fitted.where(F.col("gid") == _gid(keys, cols)).select(
+            *keys, F.col("s").alias(f"s{i}"), F.col("n").alias(f"n{i}"))
+        out = out.join(level, keys, "left")
         s = F.coalesce(F.col(f"s{i}"), F.lit(0.0))
         n = F.coalesce(F.col(f"n{i}"), F.lit(0))
         est = (s + F.lit(shrink) * est) / (n + F.lit(shrink))
@@ -60,9 +79,7 @@ def lead_time_model(history: DataFrame, split: dt.date = SPLIT_DATE, shrink: flo
     train = usable.where(F.col("date") < F.lit(split))
     test = usable.where(F.col("date") >= F.lit(split))
     levels = [["city"], ["city", "month"], ["city", "week"]]
-    tables = [F.broadcast(t) for t in _fit_levels(train, "lead_time", levels, shrink)]
-    overall = train.agg(F.avg("lead_time").alias("m")).first()["m"]
-    scored = _score(test, tables, levels, overall if overall is not None else 0.0, shrink)
+    scored = _score(test, _fit(train, "lead_time", levels), levels, shrink)
     return scored.select("city", "listing_id", "date", "lead_time", F.col("_estimate").cast("double").alias("predicted"))
 
 
@@ -91,9 +108,7 @@ def booking_probability_model(calendar: DataFrame, split: dt.date = SPLIT_DATE,
     train = pairs.where(F.col("next_scrape") < F.lit(split))
     test = pairs.where(F.col("open_scrape") >= F.lit(split))
     levels = [["ahead"], ["city", "ahead"], ["city", "ahead", "gap"]]
-    tables = [F.broadcast(t) for t in _fit_levels(train, "y", levels, shrink)]
-    base = train.agg(F.avg("y").alias("m")).first()["m"]
-    scored = _score(test, tables, levels, base if base is not None else 0.5, shrink)
+    scored = _score(test, _fit(train, "y", levels), levels, shrink)
     return scored.select(
         "city", "listing_id", "date", "open_scrape", "booked", F.col("_estimate").cast("double").alias("probability")
     )
