@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bookahead.functions.keys import snapshot_city
 from bookahead.operators import calendar as cal
-from bookahead.plans.locations import locations_of
+from bookahead.plans.locations import BUILD_LISTING_LOCATIONS_SQL, locations_of
 from bookahead.plans.sql_views import LEAD_HISTORY, NORMALIZED_CALENDAR
 from bookahead.plans.workspace import work_dir
 from bookahead.sources import clustered, jdbc, tables
@@ -72,6 +72,11 @@ def export_listing_locations_jdbc(spark: SparkSession, root: str, url: str | Non
 "city_id", "listing_id", "longitude", "latitude")
 
 
+EXPORT_LISTING_LOCATIONS_JDBC_SQL = (
+    "SELECT city_id, listing_id, longitude, latitude FROM (" + BUILD_LISTING_LOCATIONS_SQL + ")"
+)
+
+
 # ---- clustered Parquet and lookups ----------------------------------------
 
 def write_clustered_history(spark: SparkSession, root: str) -> DataFrame:
