@@ -3,9 +3,10 @@
 A listing-date's *state* in a snapshot is open when any of its rows there has
 ``available`` exactly ``t``; its price is the smallest readable price there.
 Comparisons of consecutive snapshots are windows partitioned by
-(city, listing, stay date): such a partition holds at most one row per
-snapshot, so no partition grows with a city's size.  The rows are shuffled
-once on that key and both the per-snapshot state and the window reuse it.
+(city, listing, stay date) over the per-snapshot states: such a partition
+holds at most one row per snapshot, so no partition grows with a city's size.
+The states are aggregated first, with map-side partial aggregation, so even a
+snapshot file stored many times over is reduced before any shuffle.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def snapshot_states(calendar: DataFrame, with_price: bool = False) -> DataFrame:
     aggs = [F.max(F.col("available") == "t").alias("is_open")]
     if with_price:
         aggs.append(F.min("price").alias("price"))
-    return calendar.repartition(*DATE_KEY).groupBy(*DATE_KEY, "scrape_date").agg(*aggs).select(
+    return calendar.groupBy(*DATE_KEY, "scrape_date").agg(*aggs).select(
         *DATE_KEY, "scrape_date", F.coalesce("is_open", F.lit(False)).alias("is_open"),
         *(["price"] if with_price else []),
     )
