@@ -19,7 +19,7 @@ from bookahead.plans.locations import BUILD_LISTING_LOCATIONS_SQL, locations_of
 from bookahead.plans.sql_views import LEAD_HISTORY, NORMALIZED_CALENDAR
 from bookahead.plans.workspace import work_dir
 from bookahead.sources import clustered, jdbc, tables
-from bookahead.sources.versioned_table import VersionedTable
+from bookahead.sources.versioned_table import VersionedTable, bucket_of
 
 HISTORY_COLUMNS = ["city", "listing_id", "date", "lead_time"]
 HISTORY_DDL_TYPES = "city VARCHAR(200)"
@@ -131,21 +131,30 @@ def history_table(spark: SparkSession, path: str) -> VersionedTable:
 def merge_history(table: VersionedTable, batch_history: DataFrame) -> DataFrame:
     """Upsert a batch's history into the served table, keeping the smaller lead.
 
-    Only keys the batch adds or lowers are written, as delta folders of their
-    partitions, and the new version becomes visible in one manifest commit.
+    Only the (city, bucket) partitions the batch touches are read, and only
+    keys the batch adds or lowers are written, as delta folders of their
+    partitions; the new version becomes visible in one manifest commit.
     Merging the same batch again finds no change and commits nothing.
     Partitions that gathered many deltas are then compacted.  Returns the
     changes.
     """
-    stored = table.read()
-    changes = history_changes_of(stored, batch_history).cache()
+    batch = batch_history.persist()
+    changes = None
     try:
+        touched = {
+            (r["city"], int(r["b"]))
+            for r in batch.select("city", bucket_of(F.col("listing_id"), table.buckets).alias("b")).distinct().collect()
+        }
+        stored = table.read(partitions=touched) if touched else None
+        changes = history_changes_of(stored, batch).persist()
         if changes.limit(1).count() > 0:
             table.add_deltas(changes.select(*cal.HISTORY_KEY, F.col("new_lead_time").alias("lead_time")))
             table.compact()
         return changes
     finally:
-        changes.unpersist()
+        batch.unpersist()
+        if changes is not None:
+            changes.unpersist()
 
 
 def _served(spark, root, name, cutoff):
