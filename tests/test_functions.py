@@ -83,3 +83,11 @@ def test_answer_encoding(spark):
     lead, avg = parse_response(F.col("r"))
     back = spark.createDataFrame([("38,18",), ("999,",), ("",)], "r string").select(lead, avg).collect()
     assert [tuple(r) for r in back] == [(38, 18), (999, None), (None, None)]
+
+
+def test_status_sentences(spark):
+    from bookahead.functions.advice import status_sentence
+
+    df = spark.createDataFrame([("ok", 12), ("closed", 999), ("no_history", None)], "s string, lead int")
+    got = [r[0] for r in df.select(status_sentence("s", "lead")).collect()]
+    assert "12 days" in got[0] and "never seen open" in got[1] and "No booking history" in got[2]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from bookahead.operators import calendar as cal
 from bookahead.operators import listings as ls
-from bookahead.operators import requests as rq
 from bookahead.operators import snapshots as snap
 
 
