@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from bookahead.operators import calendar as cal
 from bookahead.plans.sql_views import LEAD_HISTORY, NORMALIZED_CALENDAR, TAGGED_CALENDAR
 from bookahead.plans.workspace import work_dir
 from bookahead.sources import tables
-from bookahead.sources.parquet_store import path_exists, read_stored, write_table
+from bookahead.sources import filestore
+from bookahead.sources.parquet_store import write_table
 
 HISTORY_COLUMNS = ["city", "listing_id", "date", "lead_time"]
 
@@ -55,28 +57,39 @@ def input_fingerprint(df: DataFrame) -> str:
 def store_history(spark: SparkSession, raw: DataFrame, target: str, city_groups: int = 1) -> DataFrame:
     """Compute and store the history and its rejects under ``target``.
 
-    The history is written partitioned by city with dynamic partition
-    overwrite, so a rerun replaces cities instead of appending them, and a
-    stopped write leaves the previous table readable.  With ``city_groups``
-    above one, cities are split into that many groups by a stable hash and
-    each group is its own write; a marker records every finished group of
-    this input, so a rerun after a stop skips the finished cities and
-    redoes only the rest.  Rejected rows go to their own table beside it.
+    Cities are split into ``city_groups`` groups by a stable hash; each
+    group's history is written to new partition folders and a marker records
+    which folders it wrote.  When every group of this input is done, one
+    manifest commit makes exactly those folders the table: a rerun replaces
+    the table as a whole and is never appended, readers see the previous
+    version until the commit, and a rerun after a stop skips the groups whose
+    markers exist, redoing only the rest.  Rejected rows go to their own
+    table beside it.
     """
-    run = input_fingerprint(raw)
-    progress = f"{target}/_progress/{run}"
-    done = set()
-    if path_exists(spark, progress):
-        done = {int(r["group"]) for r in spark.read.json(progress).select("group").collect()}
+    from bookahead.plans.storage import history_table
+
+    table = history_table(spark, f"{target}/history")
+    fs, progress = filestore.filesystem(f"{target}/_progress/{input_fingerprint(raw)}")
+    written: dict[tuple[str, int], str] = {}
     group_of = F.pmod(F.xxhash64(snapshot_city("snapshot_key")), F.lit(city_groups))
     for g in range(city_groups):
-        if g in done:
+        marker = f"{progress}/{g}.json"
+        if filestore.exists(fs, marker):
+            with fs.open_input_stream(marker) as f:
+                done = json.loads(f.read().decode("utf-8"))
+            written.update({(e["city"], e["bucket"]): e["dir"] for e in done})
             continue
         part = raw if city_groups == 1 else raw.where(group_of == g)
-        write_table(cal.history_from_rows(part), f"{target}/history", partition_by=["city"])
-        spark.createDataFrame([(g,)], "group int").coalesce(1).write.mode("append").json(progress)
+        parts = table.write_partitions(cal.history_from_rows(part))
+        body = json.dumps([{"city": c, "bucket": b, "dir": d} for (c, b), d in parts.items()]).encode("utf-8")
+        filestore.publish(fs, progress, f"{g}.json", [body])
+        written.update(parts)
+    table.commit_bases(written)
     write_table(cal.calendar_rejects(raw), f"{target}/rejects")
-    return read_stored(spark, f"{target}/history", HISTORY_COLUMNS)
+    out = table.read()
+    if out is None:
+        return spark.createDataFrame([], "city string, listing_id bigint, date date, lead_time int")
+    return out.select(*HISTORY_COLUMNS)
 
 
 def build_leadtime_history(spark: SparkSession, root: str, city_groups: int = 4) -> DataFrame:

@@ -19,6 +19,7 @@ from bookahead.plans.locations import BUILD_LISTING_LOCATIONS_SQL, locations_of
 from bookahead.plans.sql_views import LEAD_HISTORY, NORMALIZED_CALENDAR
 from bookahead.plans.workspace import work_dir
 from bookahead.sources import clustered, jdbc, tables
+from bookahead.sources.parquet_store import read_stored, write_table
 from bookahead.sources.versioned_table import VersionedTable, bucket_of
 
 HISTORY_COLUMNS = ["city", "listing_id", "date", "lead_time"]
@@ -182,8 +183,8 @@ def history_changes(spark: SparkSession, root: str, cutoff: dt.datetime = CUTOFF
     after = cal.history_from_rows(tables.calendar_rows(spark, root))
     target = work_dir(spark, root, "history_changes")
     changes = history_changes_of(stored, after)
-    changes.write.mode("overwrite").parquet(target)
-    out = spark.read.parquet(target)
+    write_table(changes, target)
+    out = read_stored(spark, target)
     url, options = (url, options) if url else (embedded_url(), EMBEDDED_DRIVER)
     serving = stored.select(*HISTORY_COLUMNS)
     jdbc.jdbc_append(serving.where(F.lit(False)), url, "leadtime_history", options, HISTORY_DDL_TYPES)

@@ -94,20 +94,25 @@ def test_jdbc_append_twice_doubles(spark, small):
 
 
 def test_history_resumes_by_city_group(spark, small, scratch):
+    import os
+
     from bookahead.plans.history import input_fingerprint, store_history
 
     raw = spark.read.parquet(f"{small}/calendar_rows.parquet")
-    target = f"{scratch}/resumable"
     full = Counter(map(tuple, cal.history_from_rows(raw).collect()))
-    # a run that stopped after its first group: only that group's marker exists
-    spark.createDataFrame([(0,)], "group int").write.json(f"{target}/_progress/{input_fingerprint(raw)}")
-    got = store_history(spark, raw, target, city_groups=3)
-    assert Counter(map(tuple, got.collect())) != full
-    # a complete run of new input (its own markers) and a rerun of it give the full history once
-    got = store_history(spark, raw.where("loaded_at IS NOT NULL"), f"{scratch}/resumable2", city_groups=3)
-    assert Counter(map(tuple, got.collect())) == full
-    again = store_history(spark, raw.where("loaded_at IS NOT NULL"), f"{scratch}/resumable2", city_groups=3)
-    assert Counter(map(tuple, again.collect())) == full
+    target = f"{scratch}/resumable"
+    assert Counter(map(tuple, store_history(spark, raw, target, city_groups=3).collect())) == full
+    # a rerun finds every group's marker, writes nothing new and commits the same folders
+    dirs = {e["dir"] for e in history_table(spark, f"{target}/history").entries()}
+    assert Counter(map(tuple, store_history(spark, raw, target, city_groups=3).collect())) == full
+    assert {e["dir"] for e in history_table(spark, f"{target}/history").entries()} == dirs
+    # a run whose group 1 was marked done without rows shows that finished groups are skipped
+    other = f"{scratch}/resumable2"
+    os.makedirs(f"{other}/_progress/{input_fingerprint(raw)}")
+    with open(f"{other}/_progress/{input_fingerprint(raw)}/1.json", "w") as f:
+        f.write("[]")
+    got = Counter(map(tuple, store_history(spark, raw, other, city_groups=3).collect()))
+    assert got and got != full and all(full[k] == v for k, v in got.items())
 
 
 def test_many_merges_compact_and_keep_minimum(spark, scratch):
