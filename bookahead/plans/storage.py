@@ -124,9 +124,19 @@ def history_changes_of(stored: DataFrame | None, batch_history: DataFrame) -> Da
         *cal.HISTORY_KEY, F.col("old_lead_time").cast("int"), F.col("new_lead_time").cast("int"))
 
 
+# Spark setting for the number of listing-id buckets per city in the served
+# history; a large deployment raises it so one bucket stays a modest folder
+BUCKETS_SETTING = "spark.bookahead.history.buckets"
+
+
 def history_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The served history: deltas fold into the base by the minimum lead per key."""
-    return VersionedTable(spark, path, combine=cal.lead_time_history)
+    """The served history: deltas fold into the base by the minimum lead per key.
+
+    Each city is split into listing-id buckets (``spark.bookahead.history.buckets``,
+    16 when unset); the count must stay the same for the life of a table.
+    """
+    buckets = int(spark.conf.get(BUCKETS_SETTING, "16"))
+    return VersionedTable(spark, path, combine=cal.lead_time_history, buckets=buckets)
 
 
 def merge_history(table: VersionedTable, batch_history: DataFrame) -> DataFrame:
