@@ -45,7 +45,7 @@ def parse_listing_id(text: Column | str) -> Column:
 
 def parse_price(text: Column | str) -> Column:
     """Nightly price text such as ``$1,250.00`` as ``decimal(12,2)``; NULL if unreadable."""
-    cleaned = F.regexp_replace(_col(text), r"[$,]", "")
+    cleaned = F.translate(_col(text), "$,", "")
     return F.when(cleaned.rlike(DECIMAL_PATTERN), cleaned.try_cast("decimal(12,2)"))
 
 
