@@ -54,12 +54,36 @@ def input_fingerprint(df: DataFrame) -> str:
     return hashlib.sha1("\n".join(sorted(df.inputFiles())).encode("utf-8")).hexdigest()[:16]
 
 
+def city_groups_of(raw: DataFrame, groups: int, key_col: str = "snapshot_key") -> list[list[str]]:
+    """The input's cities in ``groups`` contiguous groups of the sorted city list.
+
+    Only the key column is scanned; the list has one entry per city.
+    """
+    cities = sorted(r["city"] for r in raw.select(snapshot_city(key_col).alias("city")).distinct().collect())
+    n = max(1, min(groups, len(cities)))
+    size = -(-len(cities) // n) if cities else 1
+    return [cities[i:i + size] for i in range(0, len(cities), size)] or [[]]
+
+
+def keys_of_cities(cities: list[str], key_col: str = "snapshot_key") -> F.Column:
+    """Rows of exactly these cities, as key-prefix tests the Parquet scan can use.
+
+    A city never holds ``_``, so a key starts with ``<city>_`` exactly when
+    its city is that city.
+    """
+    cond = F.lit(False)
+    for c in cities:
+        cond = cond | F.col(key_col).startswith(c + "_")
+    return cond
+
+
 def store_history(spark: SparkSession, raw: DataFrame, target: str, city_groups: int = 1) -> DataFrame:
     """Compute and store the history and its rejects under ``target``.
 
-    Cities are split into ``city_groups`` groups by a stable hash; each
-    group's history is written to new partition folders and a marker records
-    which folders it wrote.  When every group of this input is done, one
+    Cities are split into ``city_groups`` groups of the sorted city list; each
+    group reads only keys of its cities (a prefix filter the scan can use to
+    skip files) and its history is written to new partition folders, and a
+    marker records which folders it wrote.  When every group of this input is done, one
     manifest commit makes exactly those folders the table: a rerun replaces
     the table as a whole and is never appended, readers see the previous
     version until the commit, and a rerun after a stop skips the groups whose
@@ -71,16 +95,14 @@ def store_history(spark: SparkSession, raw: DataFrame, target: str, city_groups:
     table = history_table(spark, f"{target}/history")
     fs, progress = filestore.filesystem(f"{target}/_progress/{input_fingerprint(raw)}")
     written: dict[tuple[str, int], str] = {}
-    group_of = F.pmod(F.xxhash64(snapshot_city("snapshot_key")), F.lit(city_groups))
-    for g in range(city_groups):
+    for g, cities in enumerate(city_groups_of(raw, city_groups)):
         marker = f"{progress}/{g}.json"
         if filestore.exists(fs, marker):
             with fs.open_input_stream(marker) as f:
                 done = json.loads(f.read().decode("utf-8"))
             written.update({(e["city"], e["bucket"]): e["dir"] for e in done})
             continue
-        part = raw if city_groups == 1 else raw.where(group_of == g)
-        parts = table.write_partitions(cal.history_from_rows(part))
+        parts = table.write_partitions(cal.history_from_rows(raw.where(keys_of_cities(cities))))
         body = json.dumps([{"city": c, "bucket": b, "dir": d} for (c, b), d in parts.items()]).encode("utf-8")
         filestore.publish(fs, progress, f"{g}.json", [body])
         written.update(parts)

@@ -60,3 +60,11 @@ def test_lookup_semi_join_reaches_below_history_aggregate(spark, small):
                     found = True
     # the requested listings filter the calendar rows before the history is aggregated
     assert found
+
+
+def test_city_group_filter_reaches_scan(spark, small):
+    from bookahead.plans.history import keys_of_cities
+
+    raw = spark.read.parquet(f"{small}/calendar_rows.parquet")
+    p = plan(cal.history_from_rows(raw.where(keys_of_cities(["brenna", "valdoria"]))))
+    assert "StringStartsWith(snapshot_key,brenna_)" in p and "StringStartsWith(snapshot_key,valdoria_)" in p
