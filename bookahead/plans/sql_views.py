@@ -1,8 +1,8 @@
-"""Reference SQL for checking the jobs, written for DuckDB over the raw tables
-registered as views under their table names.
+"""Expected-result SQL for checking the jobs, written for DuckDB over the raw
+tables registered as views under their table names.
 
-Each fragment is a plain SQL text; the reference statements beside the jobs
-combine them.  They state what a job returns independently of its Spark plan.
+Each fragment is a plain SQL text; the statements beside the jobs combine
+them.  They state what a job returns independently of its Spark plan.
 """
 
 # a stay or scrape date text as a date: four-digit year, one- or two-digit month and day
