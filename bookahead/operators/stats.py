@@ -18,6 +18,13 @@ def _running(counts: DataFrame, keys: list[str], order: str) -> DataFrame:
     return counts.withColumn("upto", F.sum("cnt").over(w))
 
 
+def kth_of_counts(counts: DataFrame, keys: list[str], value: str, ranks: DataFrame) -> DataFrame:
+    """Like :func:`kth_smallest` over values already counted per group (column ``cnt``)."""
+    run = _running(counts, keys, value)
+    hit = run.join(ranks, keys).where((F.col("upto") >= F.col("k")) & (F.col("upto") - F.col("cnt") < F.col("k")))
+    return hit.select(*keys, "name", F.col(value).alias("value"))
+
+
 def kth_smallest(values: DataFrame, keys: list[str], value: str, ranks: DataFrame, bucket_width: float | None = None) -> DataFrame:
     """The value of 1-based rank ``k`` within each group.
 
@@ -29,9 +36,7 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, ranks: DataFram
     """
     if bucket_width is None:
         counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
-        run = _running(counts, keys, value)
-        hit = run.join(ranks, keys).where((F.col("upto") >= F.col("k")) & (F.col("upto") - F.col("cnt") < F.col("k")))
-        return hit.select(*keys, "name", F.col(value).alias("value"))
+        return kth_of_counts(counts, keys, value, ranks)
 
     b = F.floor(F.col(value) / F.lit(bucket_width)).alias("bucket")
     bucketed = values.select(*keys, value, b)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bookahead.functions.bands import lead_band
 from bookahead.operators.calendar import CLOSED, usable_lead_times
-from bookahead.operators.stats import kth_smallest
+from bookahead.operators.stats import kth_of_counts
 
 
 def lead_time_histogram(history: DataFrame) -> DataFrame:
@@ -27,20 +27,25 @@ def _open_leads(history: DataFrame) -> DataFrame:
 
 
 def lead_time_percentiles(history: DataFrame, probs: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
-    """Exact nearest-rank p50 and p90 of open leads per city, with their count."""
-    leads = _open_leads(history)
-    n = leads.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
+    """Exact nearest-rank p50 and p90 of open leads per city, with their count.
+
+    The open leads are counted per (city, lead) once -- a table of at most a
+    few thousand rows per city -- and both the counts and the ranks come
+    from that table.
+    """
+    counts = _open_leads(history).groupBy("city", "lead_time").agg(F.count(F.lit(1)).alias("cnt"))
+    n = counts.groupBy("city").agg(F.sum("cnt").cast("bigint").alias("n"))
+    names = [f"p{int(round(p * 100))}" for p in probs]
     ranks = n.select(
         "city",
         F.explode(F.array(*[
-            F.struct(F.lit(f"p{int(round(p * 100))}").alias("name"), F.ceil(F.col("n") * F.lit(p)).alias("k"))
-            for p in probs
+            F.struct(F.lit(name).alias("name"), F.ceil(F.col("n") * F.lit(p)).alias("k"))
+            for name, p in zip(names, probs)
         ])).alias("r"),
     ).select("city", "r.name", "r.k")
-    picked = kth_smallest(leads, ["city"], "lead_time", ranks)
-    wide = picked.groupBy("city").pivot("name", [f"p{int(round(p * 100))}" for p in probs]).agg(F.first("value"))
-    out = n.join(wide, "city")
-    return out.select("city", "n", *[F.col(f"p{int(round(p * 100))}").cast("int") for p in probs])
+    picked = kth_of_counts(counts, ["city"], "lead_time", ranks)
+    wide = picked.groupBy("city").pivot("name", names).agg(F.first("value"))
+    return n.join(wide, "city").select("city", "n", *[F.col(c).cast("int") for c in names])
 
 
 def approx_lead_time_percentiles(history: DataFrame, accuracy: int = 10000) -> DataFrame:
