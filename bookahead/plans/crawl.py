@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookahead.operators import links as lk
 from bookahead.plans.sql_views import key_city, key_kind, key_scrape_date
+from bookahead.plans.workspace import work_dir
 from bookahead.sources import tables
+from bookahead.sources.parquet_store import read_stored, write_table
 
 _A_TAG = """(?is)<a\\s(?:[^>"'']|"[^"]*"|''[^'']*'')*>"""
 _HREF = """(?is)\\shref\\s*=\\s*(?:"([^"]*)"|''([^'']*)'')"""
@@ -58,7 +60,14 @@ def filter_dataset_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def download_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return lk.download_manifest(_links(spark, root))
+    """Dataset links with their keys; the fetch list and the invalid links are stored apart."""
+    target = work_dir(spark, root, "manifest")
+    manifest = lk.download_manifest(_links(spark, root))
+    write_table(manifest, f"{target}/all")
+    stored = read_stored(spark, f"{target}/all")
+    write_table(stored.where("is_valid"), f"{target}/fetch")
+    write_table(lk.invalid_dataset_links(stored.select("page_id", "pos", "href")), f"{target}/invalid")
+    return stored.select("page_id", "pos", "href", "key", "city", "scrape_date", "kind", "is_valid")
 
 
 def invalid_dataset_links(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from bookahead.plans.sql_views import LEAD_HISTORY, NORMALIZED_CALENDAR, TAGGED_
 from bookahead.plans.workspace import work_dir
 from bookahead.sources import tables
 from bookahead.sources import filestore
-from bookahead.sources.parquet_store import write_table
+from bookahead.sources.parquet_store import read_stored, write_table
 
 HISTORY_COLUMNS = ["city", "listing_id", "date", "lead_time"]
 
@@ -120,9 +120,14 @@ def build_leadtime_history(spark: SparkSession, root: str, city_groups: int = 4)
     return store_history(spark, tables.calendar_rows(spark, root), target, city_groups)
 
 
+REJECT_COLUMNS = ["snapshot_key", "listing_id", "date", "available", "reason"]
+
+
 def calendar_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar rows the history cannot use, with the reason for each."""
-    return cal.calendar_rejects(tables.calendar_rows(spark, root))
+    """Calendar rows the history cannot use, with the reason for each, stored next to the history."""
+    target = work_dir(spark, root, "leadtime", "rejects")
+    write_table(cal.calendar_rejects(tables.calendar_rows(spark, root)), target)
+    return read_stored(spark, target, REJECT_COLUMNS)
 
 
 def normalize_calendar(spark: SparkSession, root: str) -> DataFrame:
