@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from bookahead.functions.bands import lead_band
 from bookahead.operators.calendar import CLOSED, lead_time_expr
-from bookahead.operators.snapshots import city_snapshots
 
 DATE_KEY = ["city", "listing_id", "date"]
 
@@ -150,8 +149,13 @@ def calendar_completeness(calendar: DataFrame, window_days: int = 365) -> DataFr
     )
 
 
-def _presence(calendar: DataFrame) -> DataFrame:
-    """Distinct (city, scrape_date, listing_id) with the snapshot's index in its city."""
+def _presence(calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct (city, scrape_date, listing_id) with the snapshot's index in its city,
+    and the (city, scrape_date, idx) table of the city's snapshots.
+
+    The index window runs over one row per snapshot, so a city's partition is
+    as small as its snapshot count.
+    """
     snaps = city_snapshots_from(calendar)
     w = Window.partitionBy("city").orderBy("scrape_date")
     indexed = snaps.withColumn("idx", F.row_number().over(w))
@@ -216,6 +220,6 @@ def approx_distinct_listings(calendar: DataFrame, rsd: float = 0.01) -> DataFram
 
 __all__ = [
     "approx_distinct_listings", "booking_events", "calendar_completeness", "calendar_price_changes",
-    "city_snapshots", "latest_calendar_state", "listing_churn", "listing_lifespans",
+    "city_snapshots_from", "latest_calendar_state", "listing_churn", "listing_lifespans",
     "occupancy_by_snapshot", "price_by_lead_band", "reopened_dates", "snapshot_states",
 ]
