@@ -64,3 +64,9 @@ def read_first_line(fs: pafs.FileSystem, path: str, limit: int = 1 << 20) -> str
                 break
             buf += chunk
     return buf.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8")
+
+
+def remove_if_empty(fs: pafs.FileSystem, path: str) -> None:
+    """Remove a folder this run made once it holds nothing."""
+    if exists(fs, path) and not fs.get_file_info(pafs.FileSelector(path)):
+        fs.delete_dir(path)
