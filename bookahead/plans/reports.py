@@ -258,6 +258,17 @@ SELECT h.city, {_BAND} AS band, count(*) AS n, count(l.price) AS priced, avg(CAS
 FROM history h LEFT JOIN latest l USING (city, listing_id, date) GROUP BY ALL"""
 
 
+def booking_curve(spark: SparkSession, root: str) -> DataFrame:
+    return tr.booking_curve(_calendar(spark, root))
+
+
+BOOKING_CURVE_SQL = f"""WITH {_STATES}
+SELECT city, CAST(least(floor((date - prev_scrape) / 7), 52) AS INT) AS weeks_ahead, count(*) AS open_pairs,
+       count(*) FILTER (WHERE NOT is_open) AS booked,
+       count(*) FILTER (WHERE NOT is_open) / count(*) AS booked_share
+FROM pairs WHERE prev_open GROUP BY ALL"""
+
+
 def occupancy_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return tr.occupancy_by_snapshot(_calendar(spark, root))
 
