@@ -1,4 +1,7 @@
-"""Column functions on small hand-made rows, including odd ones."""
+"""Column functions on small hand-made rows, including odd ones.
+
+All ids, keys, URLs and prices below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from bookahead.operators import requests as rq
 
 D = dt.date
 
-# observations of one city: (listing_id, stay date, scrape date, available)
+# made-up observations of one city: (listing_id, stay date, scrape date, available)
 OBS = [
     (1, "2019-03-15", "2019-01-05", "t"), (1, "2019-03-15", "2019-02-05", "t"), (1, "2019-03-15", "2019-02-05", "t"),
     (1, "2019-03-15", "2019-03-05", "f"), (1, "2019-03-16", "2019-02-05", "f"), (1, "2019-03-16", "2019-03-05", "t"),
