@@ -36,10 +36,9 @@ def spark():
     )
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="bookahead-checkpoints-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        # the session names no shared folder: a local one serves the tests
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bookahead-checkpoints-"))
     yield s
 
 
