@@ -71,8 +71,10 @@ def download_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_dataset_links(spark: SparkSession, root: str) -> DataFrame:
+    """Dataset links of the right shape that are not fetchable, with the reason."""
     return lk.invalid_dataset_links(_links(spark, root))
 
 
 def duplicate_archive_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that two or more distinct links would write, with the sorted links."""
     return lk.duplicate_archive_keys(lk.download_manifest(_links(spark, root)))

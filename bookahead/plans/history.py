@@ -131,20 +131,25 @@ def calendar_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Typed calendar rows tagged with their file's city and scrape date."""
     return cal.normalize_calendar(tables.calendar_rows(spark, root))
 
 
 def observation_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Each typed observation with its lead; ``T``, `` t``, ``true`` and NULL are closed."""
     return cal.observation_lead_times(normalize_calendar(spark, root))
 
 
 def distinct_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated observations removed; the history's minimum is unchanged by it."""
     return cal.distinct_observations(observation_lead_times(spark, root))
 
 
 def usable_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """History rows that may enter an average: not closed and strictly below ``cutoff``."""
     return cal.usable_lead_times(history_of(spark, root))
 
 
 def monthly_avg_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Mean usable lead per listing and month of year, pooled over years and cities."""
     return cal.monthly_avg_lead_time(history_of(spark, root))

@@ -33,6 +33,7 @@ def _history(spark, root):
 # ---- snapshot keys -------------------------------------------------------
 
 def snapshot_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored snapshot file with its city, scrape date, kind and row count."""
     return snap.snapshot_catalog(tables.calendar_rows(spark, root), tables.listing_rows(spark, root))
 
 
@@ -44,6 +45,7 @@ FROM (SELECT snapshot_key AS key, count(*) AS n FROM calendar_rows GROUP BY 1
 
 
 def distinct_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct city texts over files of any kind."""
     return snap.distinct_cities(tables.calendar_rows(spark, root), tables.listing_rows(spark, root))
 
 
@@ -56,6 +58,7 @@ SELECTED_KIND = "calendar"
 
 
 def select_snapshots(spark: SparkSession, root: str, city: str = SELECTED_CITY, kind: str = SELECTED_KIND) -> DataFrame:
+    """Distinct keys of one city and kind, matching the city exactly."""
     rows = tables.calendar_rows(spark, root) if kind == "calendar" else tables.listing_rows(spark, root)
     return snap.select_snapshots(rows, city, kind)
 
@@ -66,6 +69,7 @@ WHERE {key_city('snapshot_key')} = 'brenna' AND suffix(snapshot_key, '_calendar.
 
 
 def latest_listing_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's newest snapshot key of ``kind``: ``(city, scrape_date, key)``."""
     return snap.latest_snapshots(tables.listing_rows(spark, root), "listings")
 
 
@@ -76,6 +80,7 @@ SELECT city, max(scrape_date) AS scrape_date, arg_max(key, scrape_date) AS key F
 
 
 def unmatched_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Cities in the keys that no dimension row names exactly, with file counts."""
     return snap.unmatched_cities(
         tables.calendar_rows(spark, root), tables.listing_rows(spark, root), tables.cities(spark, root)
     )
@@ -89,6 +94,7 @@ WHERE city NOT IN (SELECT name FROM cities) GROUP BY city"""
 
 
 def late_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar files that landed more than ``min_delay_days`` after their scrape date."""
     return snap.late_snapshot_files(tables.calendar_rows(spark, root))
 
 
@@ -100,6 +106,7 @@ WHERE {key_scrape_date('key')} IS NOT NULL AND CAST(landed AS DATE) - {key_scrap
 
 
 def snapshot_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Days between consecutive calendar snapshots of each city."""
     return snap.snapshot_intervals(tables.calendar_rows(spark, root))
 
 
@@ -115,6 +122,7 @@ WINDOW w AS (PARTITION BY city ORDER BY scrape_date)"""
 # ---- history reports -----------------------------------------------------
 
 def lead_time_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """History rows per city and lead-time band."""
     return summ.lead_time_histogram(_history(spark, root))
 
 
@@ -127,6 +135,7 @@ LEAD_TIME_HISTOGRAM_SQL = f"WITH {LEAD_HISTORY} SELECT city, {_BAND} AS band, co
 
 
 def lead_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank p50 and p90 of open leads per city, with their count."""
     return summ.lead_time_percentiles(_history(spark, root))
 
 
@@ -139,10 +148,12 @@ FROM open_leads GROUP BY city, n"""
 
 
 def approx_lead_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """p50 and p90 of open leads per city from a mergeable quantile sketch."""
     return summ.approx_lead_time_percentiles(_history(spark, root))
 
 
 def city_month_lead_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and stay month: listings, rows, closed rows, usable rows, mean usable lead."""
     return summ.city_month_lead_summary(_history(spark, root))
 
 
@@ -155,6 +166,7 @@ FROM history GROUP BY ALL"""
 
 
 def lead_time_yoy_change(spark: SparkSession, root: str) -> DataFrame:
+    """Mean usable lead per city, year and month, against the same month a year before."""
     return summ.lead_time_yoy_change(_history(spark, root))
 
 
@@ -167,6 +179,7 @@ FROM m a LEFT JOIN m b ON a.city = b.city AND a.month = b.month AND b.year = a.y
 
 
 def weekday_lead_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean usable lead per city and stay weekday (1 = Monday ... 7 = Sunday)."""
     return summ.weekday_lead_profile(_history(spark, root))
 
 
@@ -176,6 +189,7 @@ FROM usable GROUP BY ALL"""
 
 
 def history_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: listings, rows, stay-date range and the snapshots that fed it."""
     return summ.history_coverage(_history(spark, root), _calendar(spark, root))
 
 
@@ -187,6 +201,7 @@ FROM history h JOIN s ON h.city = s.city GROUP BY h.city"""
 
 
 def prior_year_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well the lead 364 days earlier predicts this year's, per city."""
     return summ.prior_year_backtest(_history(spark, root))
 
 
@@ -200,6 +215,7 @@ WHERE a.lead_time <> 999 AND b.lead_time <> 999 GROUP BY a.city"""
 # ---- snapshot-to-snapshot changes -----------------------------------------
 
 def booking_events(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive snapshots where a stay date went from open to closed."""
     return tr.booking_events(_calendar(spark, root))
 
 
@@ -216,6 +232,7 @@ SELECT city, listing_id, date, prev_scrape AS open_scrape, scrape_date AS closed
 
 
 def reopened_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive snapshots where a stay date went from closed to open."""
     return tr.reopened_dates(_calendar(spark, root))
 
 
@@ -225,6 +242,7 @@ SELECT city, listing_id, date, prev_scrape AS closed_scrape, scrape_date AS open
 
 
 def calendar_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Price changes between consecutive snapshots that hold a price."""
     return tr.calendar_price_changes(_priced(spark, root))
 
 
@@ -237,6 +255,7 @@ FROM priced WHERE prev_price <> price"""
 
 
 def latest_calendar_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing-date's state in the newest snapshot that shows it."""
     return tr.latest_calendar_state(_priced(spark, root))
 
 
@@ -247,6 +266,7 @@ WHERE r = 1"""
 
 
 def price_by_lead_band(spark: SparkSession, root: str) -> DataFrame:
+    """Mean latest price per city and lead-time band of the history row."""
     return tr.price_by_lead_band(_priced(spark, root))
 
 
@@ -259,6 +279,7 @@ FROM history h LEFT JOIN latest l USING (city, listing_id, date) GROUP BY ALL"""
 
 
 def booking_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and weeks ahead of the stay, how often an open date is booked by the next snapshot."""
     return tr.booking_curve(_calendar(spark, root))
 
 
@@ -270,6 +291,7 @@ FROM pairs WHERE prev_open GROUP BY ALL"""
 
 
 def occupancy_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot and listing, how many of the next 30 stay dates were closed."""
     return tr.occupancy_by_snapshot(_calendar(spark, root))
 
 
@@ -282,6 +304,7 @@ FROM d GROUP BY ALL"""
 
 
 def calendar_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Listing calendars in a snapshot that are short, repeated or outside the window."""
     return tr.calendar_completeness(_calendar(spark, root))
 
 
@@ -294,6 +317,7 @@ WHERE dates < 365 OR rows > dates OR out_of_window > 0"""
 
 
 def listing_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that appear and disappear between consecutive snapshots of a city."""
     return tr.listing_churn(_calendar(spark, root))
 
 
@@ -311,6 +335,7 @@ FROM s"""
 
 
 def listing_lifespans(spark: SparkSession, root: str) -> DataFrame:
+    """First and last snapshot of each listing, how many show it and how many could."""
     return tr.listing_lifespans(_calendar(spark, root))
 
 
@@ -324,4 +349,5 @@ SELECT l.*, (SELECT count(*) FROM s WHERE s.city = l.city AND s.scrape_date BETW
 
 
 def approx_distinct_listings(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct listings per snapshot, beside the exact count."""
     return tr.approx_distinct_listings(_calendar(spark, root))

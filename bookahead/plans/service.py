@@ -60,6 +60,7 @@ def _history_for(spark, root, requests):
 
 
 def prior_year_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The minimum lead over all cities at the listing and ``travel_date - 364``."""
     req = _requests(spark, root)
     return rq.prior_year_lookup(req, _history_for(spark, root, req))
 
@@ -89,6 +90,7 @@ SELECT request_id, listing_id, travel_date, lead_time, month_avg, status, respon
 
 
 def parse_answer_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Read response strings back into lead, average and advice kind."""
     return rq.parse_answer_responses(answers_of(spark, root))
 
 
@@ -97,6 +99,7 @@ SELECT request_id, lead_time, month_avg, status AS kind FROM final"""
 
 
 def request_status_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Answered requests per request day by status."""
     return rq.request_status_daily(answers_of(spark, root))
 
 
@@ -108,6 +111,7 @@ FROM final GROUP BY ALL"""
 
 
 def unanswered_request_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct request counted under its first failing check."""
     return rq.unanswered_request_reasons(tables.visits(spark, root), answers_of(spark, root))
 
 
@@ -122,6 +126,7 @@ FROM v LEFT JOIN final f USING (request_id) GROUP BY ALL"""
 
 
 def top_requested_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The ``n`` listings asked about most (ties by smaller id), ranked from 1."""
     return rq.top_requested_listings(_requests(spark, root))
 
 
@@ -132,6 +137,7 @@ QUALIFY rank <= 20"""
 
 
 def approx_top_requested_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listings drawing at least ``share`` of the requests, from one frequent-items sketch."""
     return rq.approx_top_requested_listings(_requests(spark, root))
 
 
