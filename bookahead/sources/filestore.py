@@ -54,11 +54,11 @@ def publish(fs: pafs.FileSystem, folder: str, name: str, chunks) -> bool:
         raise
 
 
-def read_first_line(fs: pafs.FileSystem, path: str, limit: int = 1 << 20) -> str:
-    """The first line of a UTF-8 text file, without its line break."""
+def read_first_line(fs: pafs.FileSystem, path: str) -> str:
+    """The first line of a UTF-8 text file, without its line break (read in chunks up to it)."""
     with fs.open_input_stream(path) as f:
         buf = b""
-        while b"\n" not in buf and len(buf) < limit:
+        while b"\n" not in buf:
             chunk = f.read(65536)
             if not chunk:
                 break
