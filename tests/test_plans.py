@@ -68,3 +68,28 @@ def test_city_group_filter_reaches_scan(spark, small):
     raw = spark.read.parquet(f"{small}/calendar_rows.parquet")
     p = plan(cal.history_from_rows(raw.where(keys_of_cities(["brenna", "valdoria"]))))
     assert "StringStartsWith(snapshot_key,brenna_)" in p and "StringStartsWith(snapshot_key,valdoria_)" in p
+
+
+def _first_exchange_child(p: str) -> str:
+    """The operator right below the deepest (first-running) exchange in a formatted plan's tree."""
+    tree = p.split("\n\n")[0].splitlines()
+    idx = max(i for i, line in enumerate(tree) if "Exchange" in line and "Broadcast" not in line)
+    return tree[idx + 1] if idx + 1 < len(tree) else ""
+
+
+def test_snapshot_states_aggregate_before_shuffle(spark, small):
+    from bookahead.operators import transitions as tr
+
+    raw = spark.read.parquet(f"{small}/calendar_rows.parquet")
+    p = plan(tr.booking_events(cal.normalize_calendar(raw)))
+    # repeated copies of a file collapse in a map-side aggregate before any row is shuffled
+    assert "HashAggregate" in _first_exchange_child(p)
+    assert "Window" in p
+
+
+def test_first_good_download_is_an_aggregate(spark, small):
+    from bookahead.sources import archives as arc
+
+    p = plan(arc.ingest_report(spark.read.parquet(f"{small}/archives.parquet")))
+    assert "Window" not in p
+    assert "partial_min" in p
