@@ -39,7 +39,9 @@ def lead_time_percentiles(history: DataFrame, probs: tuple[float, ...] = (0.5, 0
     ranks = n.select(
         "city",
         F.explode(F.array(*[
-            F.struct(F.lit(name).alias("name"), F.ceil(F.col("n") * F.lit(p)).alias("k"))
+            # exact decimal arithmetic: the rank never drifts by a floating-point ulp
+            F.struct(F.lit(name).alias("name"),
+                     F.ceil(F.col("n").cast("decimal(20,0)") * F.lit(str(p)).cast("decimal(10,6)")).alias("k"))
             for name, p in zip(names, probs)
         ])).alias("r"),
     ).select("city", "r.name", "r.k")
