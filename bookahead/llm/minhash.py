@@ -6,11 +6,11 @@ gives all coordinates of the signature.  ``rows`` coordinates make a band, and
 documents that agree in a band are compared exactly:
 
 1. Documents with the same set are one node from the start.
-2. In every group that shares a band, each node is compared with the group's
-   smallest node only; what links there is one component.
-3. Nodes of one group that are still in different components are compared
-   with each other.  What is left out is a comparison within a component,
-   which could change nothing.
+2. In every group that shares a band, each node is compared with one node
+   only, the one that meets most others; what links there is one component.
+3. Nodes whose groups still hold different components are compared across
+   components, wherever their rarest shingles leave a link possible.  What is
+   left out could change nothing.
 
 With 24 bands of 4 rows a pair at 0.8 similarity shares no band once in
 300,000 times.  Sets are compared by 64-bit shingle hashes.
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookahead.llm import rolling
@@ -128,6 +128,28 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         shared * (100 + percent) >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
 
 
+def _possible_links(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of ``nodes(node, label)`` with different labels that may be similar enough; none is missed.
+
+    A node's shingles are put in order, the rarest first.  Similar sets must
+    share one near the front, and what follows it in both must leave room for
+    the intersection they need.  Copies with many changes start with rare
+    shingles, so few of them are paired.
+    """
+    each = sets.join(nodes, "node").select("node", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    known = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("nodes"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("nodes", "shingle"))
+    front = each.join(known, "shingle").withColumn("after", F.col("n") - place).where(
+        ((F.col("after") + 1) * 100 >= F.col("n") * percent) & (F.col("nodes") > 1))
+    front = stored(front.select("node", "label", "n", "shingle", "after"), "fronts")
+    side = lambda x: front.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "n", "after")])
+    return side("a").join(side("b"), "shingle").where(
+        (F.col("label_a") < F.col("label_b"))
+        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        & ((F.least("after_a", "after_b") + 1) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS,
     text_col: str = "text", id_col: str = "doc_id",
@@ -143,24 +165,23 @@ def near_duplicates(
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("key"))
     signed = stored(slim.mapInPandas(_signed(words, bands, rows), "id long, key long, n int, node long, buckets array<long>"), "signatures")
 
-    members = signed.where("node is not null").select("node", "n", F.explode("buckets").alias("bucket")).distinct()
-    heads = members.groupBy("bucket").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
-    members = stored(members.join(heads, "bucket").select("bucket", "node", "n", "head"), "buckets")
+    members = signed.where("node is not null").select("node", F.explode("buckets").alias("bucket")).distinct()
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
+    members = stored(members.join(shared, "bucket"), "buckets")
+    # the node that meets most others is likeliest to link with them
+    weight = members.groupBy("node").agg(F.sum("nodes").alias("weight"))
+    heads = members.select("bucket", "node").join(weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("top"))
     wanted = members.select("node").distinct().join(signed.groupBy("node").agg(F.min("key").alias("key")), "node")
     sets = stored(slim.select("key", "text").join(wanted, "key").mapInPandas(
         _sets(words), "node long, shingles array<long>").dropDuplicates(["node"]), "shingles")
 
-    to_head = members.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
+    to_head = members.join(heads, "bucket").where("node <> top.node").select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct()
     links = stored(_confirmed(to_head, sets, percent), "confirmed")
     labels = connected_components(links)
 
-    placed = members.join(labels, "node", "left").select("bucket", "node", "n", "head", F.coalesce("label", "node").alias("label"))
+    placed = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
     open_ = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket")
-    placed = stored(placed.join(open_, "bucket"), "open")
-    one = placed.where("node <> head").select("bucket", F.col("node").alias("a"), F.col("n").alias("na"), F.col("label").alias("la"))
-    other = placed.where("node <> head").select("bucket", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("label").alias("lb"))
-    across = one.join(other, "bucket").where(
-        (F.col("la") < F.col("lb")) & (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)).select("a", "b").distinct()
+    across = _possible_links(placed.join(open_, "bucket").select("node", "label").distinct(), sets, percent)
     late = stored(_confirmed(across, sets, percent), "confirmed")
     if late.limit(1).count():
         labels = connected_components(links.unionByName(late))
