@@ -30,14 +30,13 @@ def word_count(text: str) -> Column:
 
 
 def topic_of(text: str) -> Column:
-    """A coarse topic by what a text holds: licence terms, contact details, links, figures, or prose."""
+    """A coarse topic by what a text holds: licence terms, contact details, links, tables, or prose."""
     t = F.coalesce(F.col(text), F.lit(""))
-    digits = F.length(F.regexp_replace(t, "[^0-9]", ""))
     return (
-        F.when(t.rlike("(?i)licen[sc]ed? |copyright"), "legal")
-        .when(t.rlike(r"[\w.]+@[\w.]+\w"), "contact")
-        .when(t.rlike("https?://"), "web")
-        .when(digits * 20 > F.length(t), "figures")
+        F.when(t.contains("icense") | t.contains("opyright"), "legal")
+        .when(t.contains("@"), "contact")
+        .when(t.contains("://"), "web")
+        .when(t.contains(" | "), "tables")
         .otherwise("prose"))
 
 

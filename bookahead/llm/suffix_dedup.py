@@ -20,7 +20,7 @@ that can match:
    ``length`` bytes are repeats, confirmed on the bytes themselves.
 4. A fingerprint with more than ``sort_limit`` different contexts (a passage
    quoted all over the corpus) is not sorted in one task: its windows are
-   counted by a 64-bit hash in Spark instead, with the same result.
+   counted by 64-bit hashes in Spark instead, with the same result.
 
 Matches never cross documents.  A null text is empty.  Rows that repeat an id
 are documents of their own; equal rows give equal results.
@@ -43,6 +43,8 @@ from bookahead.llm.frames import row_key, small_batches, stored
 # bytes of text hashed at once; the arrays of one block stay in the CPU's cache
 BLOCK = 1 << 18
 MIN_LENGTH = 64
+# neighbouring windows counted together where a fingerprint has too many contexts to sort
+RUN = 8
 
 
 def _blocks(texts: list[bytes], length: int) -> Iterator[list[int]]:
@@ -247,18 +249,67 @@ def _sort_contexts(length: int):
     return run
 
 
+def _hashes(data: bytes, starts: range, width: int) -> np.ndarray:
+    return np.fromiter((xxhash.xxh3_64_intdigest(data[i : i + width]) for i in starts), np.uint64, len(starts)).view(np.int64)
+
+
+def _run_rows(length: int):
+    """Runs of up to ``RUN`` neighbouring windows, cut at equal distances from the anchor in every context.
+
+    ``core`` is the hash of the bytes that all windows of a full run share,
+    ``whole`` that of all its bytes (null for a run at a context's edge).
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = []
+            for r in b.itertuples():
+                # window number w starts `before - w` bytes ahead of the anchor
+                for at in range((r.before - r.windows + 1) // RUN, r.before // RUN + 1):
+                    first, last = r.before - at * RUN - RUN + 1, r.before - at * RUN
+                    low, high = max(first, 0), min(last, r.windows - 1)
+                    core = xxhash.xxh3_64_intdigest(r.bytes[last : first + length])
+                    text = r.bytes[low : high + length]
+                    whole = xxhash.xxh3_64_intdigest(text) - (1 << 63) if high - low + 1 == RUN else None
+                    rows.append((r.fingerprint, r.context, at, core - (1 << 63), whole, low, high, text))
+            out = pd.DataFrame(rows, columns=["fingerprint", "context", "run", "core", "whole", "low", "high", "bytes"])
+            out["whole"] = pd.array([x[4] for x in rows], "Int64")
+            yield out
+    return run
+
+
 def _window_rows(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for r in b.itertuples():
-                data = r.bytes
+                n = r.high - r.low + 1
                 yield pd.DataFrame({
-                    "fingerprint": r.fingerprint, "context": r.context,
-                    "nth": np.arange(r.windows, dtype=np.int32),
-                    "hash": np.fromiter((xxhash.xxh3_64_intdigest(data[i : i + length]) for i in range(r.windows)), np.uint64, r.windows).view(np.int64)})
+                    "fingerprint": r.fingerprint, "context": r.context, "nth": np.arange(r.low, r.high + 1, dtype=np.int32),
+                    "hash": _hashes(r.bytes, range(n), length)})
     return run
 
 
+def _count_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """First and last repeated window of each context by counting hashes, whatever the number of contexts.
+
+    Runs of windows are counted before single ones: a run whose common bytes
+    occur once holds no repeat, and one that occurs twice as a whole holds
+    nothing else.  Only the runs in between are taken apart.
+    """
+    runs = stored(pieces.mapInPandas(
+        _run_rows(length), "fingerprint long, context long, run int, core long, whole long, low int, high int, bytes binary"), "runs")
+    often = lambda kind: runs.where(F.col(kind).isNotNull()).groupBy("fingerprint", "run", kind).agg(
+        F.count(F.lit(1)).alias(f"{kind}_n")).where(f"{kind}_n > 1")
+    live = runs.join(often("core"), ["fingerprint", "run", "core"]).join(often("whole"), ["fingerprint", "run", "whole"], "left")
+    settled = live.where("whole_n is not null").select("fingerprint", "context", F.col("low").alias("first"), F.col("high").alias("last"))
+    # one run stands for its copies, so that windows at the edge of a run find theirs in it
+    apart = live.where("whole_n is null").unionByName(live.where("whole_n is not null").dropDuplicates(["fingerprint", "run", "whole"]))
+    windows = stored(apart.select("fingerprint", "context", "low", "high", "bytes").mapInPandas(
+        _window_rows(length), "fingerprint long, context long, nth int, hash long"), "windows")
+    common = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    single = windows.join(common, "hash").groupBy("fingerprint", "context").agg(F.min("nth").alias("first"), F.max("nth").alias("last"))
+    return settled.unionByName(single)
+
+
 def repeated_spans(docs: DataFrame, length: int = 400, sort_limit: int = 256) -> DataFrame:
     """``(key, spans)``: byte ranges ``[start, stop)`` of each text of ``docs(key, text)`` that repeat, unmerged."""
     if length < MIN_LENGTH:
@@ -288,10 +339,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, sort_limit: int = 256) ->
 
     by_sort = pieces.where("not large").repartition("fingerprint").sortWithinPartitions("fingerprint").mapInPandas(
         _sort_contexts(length), "fingerprint long, context long, first int, last int")
-    windows = pieces.where("large").mapInPandas(_window_rows(length), "fingerprint long, context long, nth int, hash long")
-    common = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    by_count = windows.join(common, "hash").groupBy("fingerprint", "context").agg(
-        F.min("nth").alias("first"), F.max("nth").alias("last"))
+    by_count = _count_windows(pieces.where("large"), length)
 
     settled = whole.unionByName(by_sort).unionByName(by_count).groupBy("fingerprint", "context").agg(
         F.min("first").alias("first"), F.max("last").alias("last"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bookahead.llm import langid, mixing, quality
+from bookahead.llm import langid, logistic, mixing, quality
 
 SOUNDS = {"aa": ["ther", "ing", "ough", "and", "wh"], "bb": ["schen", "ung", "über", "keit", "zw"], "cc": ["ción", "que", "los", "ñe", "dor"]}
 
@@ -45,6 +45,17 @@ def test_forward_backward_sums_over_all_paths():
     assert np.allclose(langid.forward_backward(evidence, rows, step)[0], want / want.sum(axis=1, keepdims=True))
 
 
+def test_calibration_settles_on_separable_classes():
+    rng = np.random.default_rng(0)
+    for gap in (0.0, 0.05, 3.0):
+        side = rng.random(4000) < 0.9
+        value = np.where(side, gap, -gap) + rng.standard_normal(4000) * 0.05
+        x = np.column_stack([np.ones(4000), value, value * np.abs(value), value**2])
+        p = logistic.probability(x, logistic.fit(x, side))
+        assert p.mean() == pytest.approx(side.mean(), abs=0.01)
+        assert p[side].mean() >= p[~side].mean()
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     poor = lambda: " | ".join(prose(rng, "aa", 1).upper() + "!!" for _ in range(rng.randrange(20, 200)))
