@@ -29,8 +29,8 @@ def snapshot_scrape_date(key: Column | str) -> Column:
     """Text between the first and second ``_`` as a date, NULL if not one."""
     k = _col(key)
     # substring_index is far cheaper per row than splitting into an array; a
-    # key without a second part yields text that is not a date
-    return parse_ymd(F.substring_index(F.substring_index(k, "_", 2), "_", -1))
+    # key without ``_`` would be its own second part
+    return F.when(k.contains("_"), parse_ymd(F.substring_index(F.substring_index(k, "_", 2), "_", -1)))
 
 
 def snapshot_kind(key: Column | str) -> Column:
