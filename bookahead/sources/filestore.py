@@ -23,6 +23,11 @@ def filesystem(root: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), root
 
 
+def file_name(key: str) -> str:
+    """The one file name a key is stored under: a ``/`` in it makes no folder."""
+    return key.replace("/", "%2F")
+
+
 def exists(fs: pafs.FileSystem, path: str) -> bool:
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
@@ -63,7 +68,7 @@ def read_first_line(fs: pafs.FileSystem, path: str) -> str:
             if not chunk:
                 break
             buf += chunk
-    return buf.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8")
+    return buf.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig")
 
 
 def remove_if_empty(fs: pafs.FileSystem, path: str) -> None:
