@@ -50,8 +50,14 @@ def history_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """A short digest of the files a scan reads: the same input gives the same digest."""
-    return hashlib.sha1("\n".join(sorted(df.inputFiles())).encode("utf-8")).hexdigest()[:16]
+    """A short digest of the files a scan reads, with their sizes and times: changed content gives another one."""
+    sc = df.sparkSession.sparkContext
+    conf, found = sc._jsc.hadoopConfiguration(), []
+    for name in sorted(df.inputFiles()):
+        path = sc._jvm.org.apache.hadoop.fs.Path(sc._jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(found).encode("utf-8")).hexdigest()[:16]
 
 
 def city_groups_of(raw: DataFrame, groups: int, key_col: str = "snapshot_key") -> list[list[str]]:
@@ -80,7 +86,8 @@ def keys_of_cities(cities: list[str], key_col: str = "snapshot_key") -> F.Column
 def store_history(spark: SparkSession, raw: DataFrame, target: str, city_groups: int = 1) -> DataFrame:
     """Compute and store the history and its rejects under ``target``.
 
-    Cities are split into ``city_groups`` groups of the sorted city list; each
+    By default the input is read once.  For inputs too large to redo after a
+    stop, cities are split into ``city_groups`` groups of the sorted city list; each
     group reads only keys of its cities (a prefix filter the scan can use to
     skip files) and its history is written to new partition folders, and a
     marker records which folders it wrote.  When every group of this input is done, one
@@ -93,10 +100,19 @@ def store_history(spark: SparkSession, raw: DataFrame, target: str, city_groups:
     from bookahead.plans.storage import history_table
 
     table = history_table(spark, f"{target}/history")
-    fs, progress = filestore.filesystem(f"{target}/_progress/{input_fingerprint(raw)}")
     written: dict[tuple[str, int], str] = {}
-    for g, cities in enumerate(city_groups_of(raw, city_groups)):
-        marker = f"{progress}/{g}.json"
+    if city_groups == 1:
+        table.commit_bases(table.write_partitions(cal.history_from_rows(raw)))
+        return _stored_history(spark, table, raw, target)
+    fs, progress = filestore.filesystem(f"{target}/_progress/{input_fingerprint(raw)}")
+    # markers serve the run that a stop cut short; a run that has committed leaves the next one a fresh folder
+    runs = 0
+    while filestore.exists(fs, f"{progress}/{runs}/committed"):
+        runs += 1
+    progress = f"{progress}/{runs}"
+    for cities in city_groups_of(raw, city_groups):
+        name = hashlib.sha1("\n".join(cities).encode("utf-8")).hexdigest()[:16] + ".json"
+        marker = f"{progress}/{name}"
         if filestore.exists(fs, marker):
             with fs.open_input_stream(marker) as f:
                 done = json.loads(f.read().decode("utf-8"))
@@ -104,9 +120,14 @@ def store_history(spark: SparkSession, raw: DataFrame, target: str, city_groups:
             continue
         parts = table.write_partitions(cal.history_from_rows(raw.where(keys_of_cities(cities))))
         body = json.dumps([{"city": c, "bucket": b, "dir": d} for (c, b), d in parts.items()]).encode("utf-8")
-        filestore.publish(fs, progress, f"{g}.json", [body])
+        filestore.publish(fs, progress, name, [body])
         written.update(parts)
     table.commit_bases(written)
+    filestore.publish(fs, progress, "committed", [])
+    return _stored_history(spark, table, raw, target)
+
+
+def _stored_history(spark: SparkSession, table, raw: DataFrame, target: str) -> DataFrame:
     write_table(cal.calendar_rejects(raw), f"{target}/rejects")
     out = table.read()
     if out is None:
@@ -114,7 +135,7 @@ def store_history(spark: SparkSession, raw: DataFrame, target: str, city_groups:
     return out.select(*HISTORY_COLUMNS)
 
 
-def build_leadtime_history(spark: SparkSession, root: str, city_groups: int = 4) -> DataFrame:
+def build_leadtime_history(spark: SparkSession, root: str, city_groups: int = 1) -> DataFrame:
     """Every calendar snapshot to the stored lead-time history."""
     target = work_dir(spark, root, "leadtime")
     return store_history(spark, tables.calendar_rows(spark, root), target, city_groups)

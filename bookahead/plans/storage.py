@@ -19,7 +19,7 @@ from bookahead.plans.locations import BUILD_LISTING_LOCATIONS_SQL, locations_of
 from bookahead.plans.sql_views import LEAD_HISTORY, NORMALIZED_CALENDAR
 from bookahead.plans.workspace import work_dir
 from bookahead.sources import clustered, jdbc, tables
-from bookahead.sources.parquet_store import read_stored, write_table
+from bookahead.sources.parquet_store import has_table, read_stored, write_table
 from bookahead.sources.versioned_table import VersionedTable, bucket_of
 
 HISTORY_COLUMNS = ["city", "listing_id", "date", "lead_time"]
@@ -88,9 +88,14 @@ def write_clustered_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_listing_history(spark: SparkSession, root: str, listing_id: int = LOOKUP_LISTING) -> DataFrame:
-    """One listing's stored history, reading only files whose id range holds it."""
+    """One listing's stored history, reading only files whose id range holds it.
+
+    The clustered table is built here only if there is none yet; running
+    ``write_clustered_history`` again brings it up to date.
+    """
     target = work_dir(spark, root, "clustered_history")
-    clustered.write_clustered(_history(spark, root).select(*HISTORY_COLUMNS), target)
+    if not has_table(target):
+        clustered.write_clustered(_history(spark, root).select(*HISTORY_COLUMNS), target)
     return clustered.lookup_clustered(spark, target, listing_id).select(*HISTORY_COLUMNS)
 
 

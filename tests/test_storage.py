@@ -31,7 +31,7 @@ def test_clustered_files_have_disjoint_sorted_ranges(spark, small, scratch):
     import glob
 
     ranges = []
-    for f in glob.glob(f"{path}/data/*.parquet"):
+    for f in glob.glob(f"{path}/run-*/data/*.parquet"):
         t = pq.read_table(f, columns=["listing_id", "date"]).to_pylist()
         if not t:
             continue
@@ -39,12 +39,24 @@ def test_clustered_files_have_disjoint_sorted_ranges(spark, small, scratch):
         assert keys == sorted(keys)
         ranges.append((keys[0][0], keys[-1][0]))
     ranges.sort()
-    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert ranges and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert Counter(map(tuple, clustered.read_clustered(spark, path).collect())) == Counter(map(tuple, h.collect()))
     one = clustered.lookup_clustered(spark, path, 2140000000)
     assert Counter(map(tuple, one.collect())) == Counter(map(tuple, h.where("listing_id = 2140000000").collect()))
 
 
+def test_second_lookup_writes_nothing(spark, small):
+    from bookahead.plans import storage
+    from bookahead.plans.workspace import work_dir
+    from bookahead.sources.parquet_store import current_run
+
+    path = work_dir(spark, small, "clustered_history")
+    first = storage.lookup_listing_history(spark, small).collect()
+    run = current_run(path)
+    assert Counter(map(tuple, storage.lookup_listing_history(spark, small).collect())) == Counter(map(tuple, first))
+    assert current_run(path) == run
+
+
 def test_merge_is_idempotent_and_equals_full_history(spark, small, scratch):
     rows = spark.read.parquet(f"{small}/calendar_rows.parquet")
     cutoff = dt.datetime(2019, 1, 1)
@@ -93,26 +105,36 @@ def test_jdbc_append_twice_doubles(spark, small):
     assert one.count() == 2 * h.where("listing_id = 2140000000").count()
 
 
-def test_history_resumes_by_city_group(spark, small, scratch):
-    import os
-
-    from bookahead.plans.history import input_fingerprint, store_history
+def test_history_resumes_after_a_stop_and_starts_afresh_after_a_commit(spark, small, scratch, monkeypatch):
+    from bookahead.plans.history import store_history
+    from bookahead.sources.versioned_table import VersionedTable
 
+    path = f"{scratch}/rows-in-place"
     raw = spark.read.parquet(f"{small}/calendar_rows.parquet")
+    raw.write.parquet(path)
+    read = lambda: spark.read.parquet(path)
+    stored = lambda groups: Counter(map(tuple, store_history(spark, read(), f"{scratch}/resumable", groups).collect()))
     full = Counter(map(tuple, cal.history_from_rows(raw).collect()))
-    target = f"{scratch}/resumable"
-    assert Counter(map(tuple, store_history(spark, raw, target, city_groups=3).collect())) == full
-    # a rerun finds every group's marker, writes nothing new and commits the same folders
-    dirs = {e["dir"] for e in history_table(spark, f"{target}/history").entries()}
-    assert Counter(map(tuple, store_history(spark, raw, target, city_groups=3).collect())) == full
-    assert {e["dir"] for e in history_table(spark, f"{target}/history").entries()} == dirs
-    # a run whose group 1 was marked done without rows shows that finished groups are skipped
-    other = f"{scratch}/resumable2"
-    os.makedirs(f"{other}/_progress/{input_fingerprint(raw)}")
-    with open(f"{other}/_progress/{input_fingerprint(raw)}/1.json", "w") as f:
-        f.write("[]")
-    got = Counter(map(tuple, store_history(spark, raw, other, city_groups=3).collect()))
-    assert got and got != full and all(full[k] == v for k, v in got.items())
+    written, write = [], VersionedTable.write_partitions
+
+    def stopping(self, df):
+        if len(written) == 2:
+            raise RuntimeError("stopped by the test")
+        written.append(1)
+        return write(self, df)
+
+    monkeypatch.setattr(VersionedTable, "write_partitions", stopping)
+    try:
+        stored(4)
+    except RuntimeError:
+        pass
+    written.clear()
+    assert stored(4) == full and len(written) == 2  # the two groups done before the stop are kept
+    monkeypatch.setattr(VersionedTable, "write_partitions", write)
+    assert stored(4) == full and stored(1) == full and stored(3) == full
+    raw.where("snapshot_key < 'm'").write.mode("overwrite").parquet(path)
+    less = Counter(map(tuple, cal.history_from_rows(read()).collect()))
+    assert less != full and stored(4) == less and stored(1) == less
 
 
 def test_many_merges_compact_and_keep_minimum(spark, scratch):
