@@ -101,8 +101,8 @@ def booking_probability_model(calendar: DataFrame, split: dt.date = SPLIT_DATE,
     """
     pairs = booking_pairs(calendar).select(
         "*",
-        F.least(F.floor(F.datediff("date", "open_scrape") / 7), F.lit(60)).alias("ahead"),
-        F.least(F.floor(F.datediff("next_scrape", "open_scrape") / 7), F.lit(20)).alias("gap"),
+        F.floor(F.datediff("date", "open_scrape") / 7).alias("ahead"),
+        F.floor(F.datediff("next_scrape", "open_scrape") / 7).alias("gap"),
         F.col("booked").cast("double").alias("y"),
     )
     train = pairs.where(F.col("next_scrape") < F.lit(split))

@@ -117,16 +117,15 @@ def price_by_lead_band(priced_calendar: DataFrame) -> DataFrame:
     )
 
 
-def booking_curve(calendar: DataFrame, max_weeks: int = 52) -> DataFrame:
+def booking_curve(calendar: DataFrame) -> DataFrame:
     """Per city and weeks ahead of the stay, how often an open date is booked by the next snapshot.
 
     Every consecutive snapshot pair of a listing-date that starts open counts
-    once under ``weeks_ahead = (date - open snapshot) // 7`` (capped at
-    ``max_weeks``; negative when the stay lies before the snapshot); ``booked``
-    counts the pairs whose later snapshot shows it closed.
+    once under ``weeks_ahead = (date - open snapshot) // 7``
+    (negative when the stay lies before the snapshot); ``booked`` counts the pairs whose later snapshot shows it closed.
     """
     pairs = _with_previous(snapshot_states(calendar), ["is_open"]).where(F.col("prev_is_open"))
-    weeks = F.least(F.floor(F.datediff("date", "prev_scrape") / 7), F.lit(max_weeks)).cast("int")
+    weeks = F.floor(F.datediff("date", "prev_scrape") / 7).cast("int")
     return pairs.groupBy("city", weeks.alias("weeks_ahead")).agg(
         F.count(F.lit(1)).alias("open_pairs"),
         F.count(F.when(~F.col("is_open"), 1)).alias("booked"),

@@ -284,7 +284,7 @@ def booking_curve(spark: SparkSession, root: str) -> DataFrame:
 
 
 BOOKING_CURVE_SQL = f"""WITH {_STATES}
-SELECT city, CAST(least(floor((date - prev_scrape) / 7), 52) AS INT) AS weeks_ahead, count(*) AS open_pairs,
+SELECT city, CAST(floor((date - prev_scrape) / 7) AS INT) AS weeks_ahead, count(*) AS open_pairs,
        count(*) FILTER (WHERE NOT is_open) AS booked,
        count(*) FILTER (WHERE NOT is_open) / count(*) AS booked_share
 FROM pairs WHERE prev_open GROUP BY ALL"""
