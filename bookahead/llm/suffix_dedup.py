@@ -341,8 +341,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, sort_limit: int = 256) ->
         _sort_contexts(length), "fingerprint long, context long, first int, last int")
     by_count = _count_windows(pieces.where("large"), length)
 
-    settled = whole.unionByName(by_sort).unionByName(by_count).groupBy("fingerprint", "context").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"))
+    # written first, so that the join below has a plain shuffle on both sides and a context with very many copies is split
+    settled = stored(whole.unionByName(by_sort).unionByName(by_count).groupBy("fingerprint", "context").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")), "settled")
     return found.join(settled, ["fingerprint", "context"]).groupBy("key").agg(F.collect_list(F.struct(
         (F.col("start") + F.col("first")).alias("start"),
         (F.col("start") + F.col("last") + length).alias("stop"))).alias("spans"))
