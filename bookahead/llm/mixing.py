@@ -54,13 +54,15 @@ def fit_shares(cells: DataFrame, targets: dict[str, DataFrame], keep: float, rou
     """
     budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     shares = cells.withColumn("share", F.lit(float(keep)))
+    for dimension, target in targets.items():
+        shares = shares.join(target.select(dimension, F.col("target").alias(f"{dimension}_target")), dimension, "left")
+    shares = stored(shares, "shares")
     for _ in range(rounds):
-        for dimension, target in targets.items():
+        for dimension in targets:
             have = shares.groupBy(dimension).agg(F.sum(F.col("tokens") * F.col("share")).alias("have"))
-            factor = have.join(target, dimension, "left").select(
-                dimension, F.coalesce(F.col("target") * budget / F.when(F.col("have") > 0, F.col("have")), F.lit(0.0)).alias("factor"))
-            shares = shares.join(factor, dimension).withColumn("share", F.least(F.lit(1.0), F.col("share") * F.col("factor"))).drop("factor")
-        shares = stored(shares, "shares")
+            factor = F.coalesce(F.col(f"{dimension}_target") * budget / F.when(F.col("have") > 0, F.col("have")), F.lit(0.0))
+            # the sums and the shares both read the table, so each step is written: the plan would double with every one
+            shares = stored(shares.join(have, dimension).withColumn("share", F.least(F.lit(1.0), F.col("share") * factor)).drop("have"), "shares")
     return shares
 
 
