@@ -32,6 +32,8 @@ from bookahead.llm.frames import row_key, small_batches, stored
 
 BANDS, ROWS = 24, 4
 BLOCK = 1 << 16
+# bytes of text split into words at once; a batch of long texts takes no more memory than one of short ones
+TEXT_BLOCK = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _GAP = np.zeros(256, bool)
@@ -45,7 +47,17 @@ def shingles(texts: list[str | None], words: int) -> list[np.ndarray]:
     A-Z in lower case.  A text of fewer words is one shingle; one without
     words has none.
     """
-    coded = [(t or "").encode() for t in texts]
+    out, block, size = [], [], 0
+    for t in texts:
+        block.append((t or "").encode())
+        size += len(block[-1])
+        if size >= TEXT_BLOCK:
+            out += _block_shingles(block, words)
+            block, size = [], 0
+    return out + _block_shingles(block, words) if block else out
+
+
+def _block_shingles(coded: list[bytes], words: int) -> list[np.ndarray]:
     data = _LOWER[np.frombuffer(b" ".join(coded) + b" ", np.uint8)]
     gap = _GAP[data]
     edge = np.flatnonzero(gap[1:] != gap[:-1]) + 1
@@ -53,7 +65,7 @@ def shingles(texts: list[str | None], words: int) -> list[np.ndarray]:
         edge = np.append(0, edge)
     start, stop = edge[::2], edge[1::2]
     if not len(start):
-        return [np.empty(0, np.uint64) for _ in texts]
+        return [np.empty(0, np.uint64) for _ in coded]
     prefix = rolling.prefix_hashes(data)
     inverse = rolling.powers(rolling.INVERSE, len(prefix))
     word = rolling.mix((prefix[stop] - prefix[start]) * inverse[start] + (stop - start).astype(np.uint64))
