@@ -47,11 +47,17 @@ def parse_response(text: Column | str) -> tuple[Column, Column]:
     return lead, avg
 
 
-def status_sentence(status: Column | str, lead: Column | str) -> Column:
-    """A short advice sentence for each status, in the library's own words."""
+def lead_sentence(status: Column | str, lead: Column | str) -> Column:
+    """What a reader is told about the travel date; never null."""
     s, lt = _col(status), _col(lead)
     return (
-        F.when(s == "no_history", F.lit("No booking history is known for this listing and date."))
-        .when(s == "closed", F.lit("A year ago this date was never seen open."))
-        .otherwise(F.format_string("A year ago this date was last open %d days before the stay.", lt))
+        F.when(s == "no_history", F.lit("No historical data is available for this listing."))
+        .when(s == "closed", F.lit("Booking closed for selected date."))
+        .otherwise(F.concat(F.lit("Lead time for selected date is "), lt.cast("string"), F.lit(" days.")))
     )
+
+
+def average_sentence(status: Column | str, avg: Column | str) -> Column:
+    """What a reader is told about the month; null without an answer or an average."""
+    return F.when(_col(status) != "no_history", F.concat(
+        F.lit("Average monthly lead time is "), _col(avg).cast("string"), F.lit(" days.")))

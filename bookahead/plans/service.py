@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookahead.functions.advice import average_sentence, lead_sentence
 from bookahead.operators import calendar as cal
 from bookahead.operators import requests as rq
 from bookahead.plans.sql_views import LEAD_HISTORY, ymd
@@ -89,6 +90,22 @@ ANSWER_VISITS_SQL = f"""WITH {_REQ_AND_HISTORY}
 SELECT request_id, listing_id, travel_date, lead_time, month_avg, status, response FROM final"""
 
 
+def advice_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The sentences that the reader of each answer sees: one for the travel date, one for the month."""
+    return answers_of(spark, root).select(
+        "request_id", "status", lead_sentence("status", "lead_time").alias("lead_text"),
+        average_sentence("status", "month_avg").alias("avg_text"))
+
+
+ADVICE_MESSAGES_SQL = f"""WITH {_REQ_AND_HISTORY}
+SELECT request_id, status,
+       CASE status WHEN 'no_history' THEN 'No historical data is available for this listing.'
+                   WHEN 'closed' THEN 'Booking closed for selected date.'
+                   ELSE 'Lead time for selected date is ' || lead_time || ' days.' END AS lead_text,
+       CASE WHEN status <> 'no_history' THEN 'Average monthly lead time is ' || month_avg || ' days.' END AS avg_text
+FROM final"""
+
+
 def parse_answer_responses(spark: SparkSession, root: str) -> DataFrame:
     """Read response strings back into lead, average and advice kind."""
     return rq.parse_answer_responses(answers_of(spark, root))

@@ -88,9 +88,22 @@ def test_answer_encoding(spark):
     assert [tuple(r) for r in back] == [(38, 18), (999, None), (None, None)]
 
 
-def test_status_sentences(spark):
-    from bookahead.functions.advice import status_sentence
+def test_advice_sentences(spark):
+    from bookahead.functions.advice import average_sentence, lead_sentence
 
-    df = spark.createDataFrame([("ok", 12), ("closed", 999), ("no_history", None)], "s string, lead int")
-    got = [r[0] for r in df.select(status_sentence("s", "lead")).collect()]
-    assert "12 days" in got[0] and "never seen open" in got[1] and "No booking history" in got[2]
+    df = spark.createDataFrame(
+        [("ok", 1, -3), ("ok", -2, None), ("closed", 999, 18), ("no_history", None, None)], "s string, lead int, avg int")
+    got = [tuple(r) for r in df.select(lead_sentence("s", "lead"), average_sentence("s", "avg")).collect()]
+    assert got == [
+        ("Lead time for selected date is 1 days.", "Average monthly lead time is -3 days."),
+        ("Lead time for selected date is -2 days.", None),
+        ("Booking closed for selected date.", "Average monthly lead time is 18 days."),
+        ("No historical data is available for this listing.", None)]
+
+
+def test_paths_lie_where_spark_looks_for_them(spark):
+    from bookahead.plans.workspace import shared_dir
+    from bookahead.sources.filestore import arrow_uri
+
+    assert shared_dir(spark).startswith("file:/")
+    assert arrow_uri("s3a://bucket/a") == "s3://bucket/a" and arrow_uri("/data/s3a") == "/data/s3a"
