@@ -23,7 +23,6 @@ from bookahead.sources.parquet_store import has_table, read_stored, write_table
 from bookahead.sources.versioned_table import VersionedTable, bucket_of
 
 HISTORY_COLUMNS = ["city", "listing_id", "date", "lead_time"]
-HISTORY_DDL_TYPES = "city VARCHAR(200)"
 EMBEDDED_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 CUTOFF = dt.datetime(2019, 1, 1)
 REFRESH_CITIES = ("valdoria", "são telmar")
@@ -41,10 +40,18 @@ def _history(spark, root):
 
 # ---- JDBC exports --------------------------------------------------------
 
+def city_type(rows: DataFrame) -> str:
+    """Column type with room for the longest city name of ``rows``."""
+    return f"city VARCHAR({max(200, rows.agg(F.max(F.octet_length('city'))).first()[0] or 0)})"
+
+
 def export_history(history: DataFrame, url: str, table: str = "leadtime_history",
                    options: dict[str, str] | None = None) -> None:
-    """Append the history to ``table`` (created when absent), then index it by listing id."""
-    jdbc.jdbc_append(history.select(*HISTORY_COLUMNS), url, table, options, HISTORY_DDL_TYPES)
+    """Append the history to ``table`` (created when absent), then index it by listing id.
+
+    Pass a stored history: it is read twice, and few connections write at once.
+    """
+    jdbc.jdbc_append(history.select(*HISTORY_COLUMNS), url, table, options, city_type(history))
     jdbc.jdbc_execute(
         history.sparkSession, url, [f'CREATE INDEX {table}_listing_idx ON {table} ("listing_id")'], options,
         ignore_errors_with=("already exists",),
@@ -55,7 +62,9 @@ def export_history_jdbc(spark: SparkSession, root: str, url: str | None = None,
                         options: dict[str, str] | None = None) -> DataFrame:
     """Append the history to database table ``leadtime_history`` and read it back."""
     url, options = (url, options) if url else (embedded_url(), EMBEDDED_DRIVER)
-    export_history(_history(spark, root), url, options=options)
+    target = work_dir(spark, root, "exported_history")
+    write_table(_history(spark, root).select(*HISTORY_COLUMNS), target)
+    export_history(read_stored(spark, target, HISTORY_COLUMNS), url, options=options)
     return jdbc.jdbc_read(spark, url, "leadtime_history", options=options).select(
 *HISTORY_COLUMNS)
 
@@ -201,10 +210,10 @@ def history_changes(spark: SparkSession, root: str, cutoff: dt.datetime = CUTOFF
     write_table(changes, target)
     out = read_stored(spark, target)
     url, options = (url, options) if url else (embedded_url(), EMBEDDED_DRIVER)
-    serving = stored.select(*HISTORY_COLUMNS)
-    jdbc.jdbc_append(serving.where(F.lit(False)), url, "leadtime_history", options, HISTORY_DDL_TYPES)
+    serving, kind = stored.select(*HISTORY_COLUMNS), city_type(out)
+    jdbc.jdbc_append(serving.where(F.lit(False)), url, "leadtime_history", options, kind)
     jdbc.jdbc_upsert(out.select(*cal.HISTORY_KEY, F.col("new_lead_time").alias("lead_time")), url,
-                     "leadtime_history", cal.HISTORY_KEY, options, HISTORY_DDL_TYPES)
+                     "leadtime_history", cal.HISTORY_KEY, options, kind)
     return out
 
 

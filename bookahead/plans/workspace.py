@@ -18,13 +18,17 @@ LAYOUT_VERSION = "v6"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder from ``spark.checkpoint.dir``."""
+    """The cluster's shared folder from ``spark.checkpoint.dir``, with the scheme of its file system.
+
+    A path without a scheme lies where Spark looks for it, on the default file system.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    return d.rstrip("/")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(d.rstrip("/"))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def work_dir(spark: SparkSession, root: str, *parts: str) -> str:

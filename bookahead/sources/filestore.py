@@ -7,17 +7,23 @@ already there.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyarrow import fs as pafs
 
 
+def arrow_uri(root: str) -> str:
+    """The URI under which Arrow knows a folder of Hadoop's object-store connectors."""
+    return re.sub(r"^s3[an]://", "s3://", root)
+
+
 def filesystem(root: str) -> tuple[pafs.FileSystem, str]:
     """The file system and in-filesystem path of a folder URI or local path."""
     if "://" in root:
         if root.startswith("file://"):
             return pafs.LocalFileSystem(), root[len("file://"):]
-        return pafs.FileSystem.from_uri(root)
+        return pafs.FileSystem.from_uri(arrow_uri(root))
     if root.startswith("file:"):
         return pafs.LocalFileSystem(), root[len("file:"):]
     return pafs.LocalFileSystem(), root

@@ -105,6 +105,14 @@ def test_jdbc_append_twice_doubles(spark, small):
     assert one.count() == 2 * h.where("listing_id = 2140000000").count()
 
 
+def test_jdbc_export_holds_long_city_names(spark):
+    rows = [("é" * 300, 1, dt.date(2020, 1, 2), 5), ("short", 2, dt.date(2020, 1, 2), 6)]
+    url = embedded_url()
+    export_history(spark.createDataFrame(rows, "city string, listing_id long, date date, lead_time int"), url, options=EMBEDDED_DRIVER)
+    got = jdbc.jdbc_read(spark, url, "leadtime_history", options=EMBEDDED_DRIVER)
+    assert {r.city for r in got.collect()} == {"é" * 300, "short"}
+
+
 def test_history_resumes_after_a_stop_and_starts_afresh_after_a_commit(spark, small, scratch, monkeypatch):
     from bookahead.plans.history import store_history
     from bookahead.sources.versioned_table import VersionedTable
