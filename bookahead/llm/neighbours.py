@@ -3,9 +3,11 @@
 Every vector is projected on ``PROJECTIONS`` random lines, and each line keeps
 its vectors in sorted order.  Around a query's own projections windows open on
 every line; a vector collides once for each window that holds it.  All windows
-widen together (virtual rehashing: no new hash is computed) until enough
-vectors have collided on at least ``THRESHOLD`` of the lines, and only those are
-measured by their true distance.
+widen together (virtual rehashing: no new hash is computed), and vectors that
+have collided on at least ``THRESHOLD`` of the lines are measured by their true
+distance.  The search ends when the windows reach ``REACH`` times as far as the
+last of the best measured: a nearer vector has then been met with a probability
+of over 99 %.
 
 The sorted lines are built for blocks of vectors, each searched by blocks of
 queries; a query's best finds in all blocks are ranked in the end.  The index
@@ -25,8 +27,9 @@ from bookahead.llm.vectors import comparable, usual_length
 
 PROJECTIONS = 96
 THRESHOLD = 0.6
-# share of a block's vectors that must pass the threshold before the windows stop widening
-VERIFIED = 0.08
+# half a window's width over the distance of the last neighbour wanted; on a random line, a vector at that
+# distance lies inside with a probability of 0.73, so it misses the threshold once in 300 times
+REACH = 1.1
 WIDEN = 1.25
 BLOCK_ROWS, QUERY_ROWS = 20_000, 20_000
 
@@ -43,30 +46,30 @@ class SortedLines:
         # a first window that holds about a twentieth of a line
         self.width = max(float((placed.max(axis=1) - placed.min(axis=1)).mean()) / 40, 1e-12)
 
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Positions of at least ``wanted`` vectors (or all) that collide with ``query`` often enough."""
+    def nearest(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, float]]:
+        """The ``k`` nearest vectors found, without the query's own row; ties to the smaller id."""
         centre = self.lines @ query
         n = len(self.ids)
         low = high = np.array([np.searchsorted(p, c) for p, c in zip(self.placed, centre, strict=True)])
         hits, width, need = np.zeros(n, np.int64), self.width, math.ceil(THRESHOLD * PROJECTIONS)
-        while True:
+        open_ = self.ids != query_id
+        wanted = min(k, int(open_.sum()))
+        at, distance = np.empty(0, np.int64), np.empty(0)
+        while wanted:
             left = np.array([np.searchsorted(p, c - width) for p, c in zip(self.placed, centre, strict=True)])
             right = np.array([np.searchsorted(p, c + width, "right") for p, c in zip(self.placed, centre, strict=True)])
             left, right = np.minimum(left, low), np.maximum(right, high)
             new = [o[a:b] for o, l, a, b, r in zip(self.order, left, low, high, right, strict=True) for a, b in ((l, a), (b, r))]
             hits += np.bincount(np.concatenate(new), minlength=n)
             low, high = left, right
-            found = np.flatnonzero(hits >= need)
-            if len(found) >= min(wanted, n):
-                return found
-            width *= WIDEN
-
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, float]]:
-        """The ``k`` nearest of the candidates, without the query's own row; ties to the smaller id."""
-        own = int((self.ids == query_id).sum())
-        at = self.candidates(query, k + own + math.ceil(VERIFIED * len(self.ids)))
-        at = at[self.ids[at] != query_id]
-        distance = np.sqrt(((self.vectors[at] - query) ** 2).sum(axis=1))
+            met = np.flatnonzero(open_ & (hits >= need))
+            open_[met] = False
+            at = np.concatenate([at, met])
+            distance = np.concatenate([distance, np.sqrt(((self.vectors[met] - query) ** 2).sum(axis=1))])
+            enough = REACH * np.partition(distance, wanted - 1)[wanted - 1] if len(at) >= wanted else math.inf
+            if width >= enough or not open_.any():
+                break
+            width = min(width * WIDEN, enough)
         best = np.lexsort((self.ids[at], distance))[:k]
         return list(zip(self.ids[at][best].tolist(), distance[best].tolist(), strict=True))
 

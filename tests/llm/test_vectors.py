@@ -43,6 +43,19 @@ def test_search_finds_the_nearest(spark, rows):
     assert hits / len(asked) / 10 >= 0.95
 
 
+def test_search_finds_the_nearest_without_clusters():
+    rng = np.random.default_rng(8)
+    for n in (500, 2000, 5000):
+        vectors = rng.standard_normal((n, 64))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        lines, hits = neighbours.SortedLines(np.arange(n), vectors), 0
+        for q in range(50):
+            distance = ((vectors - vectors[q]) ** 2).sum(axis=1)
+            distance[q] = np.inf
+            hits += len(set(np.argsort(distance)[:10].tolist()) & {i for i, _ in lines.nearest(q, vectors[q], 10)})
+        assert hits / 500 >= 0.98
+
+
 def test_search_returns_all_of_a_few(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0]), (4, None)], "vec_id long, embedding array<float>")
     got = neighbours.nearest_neighbours(df, df).orderBy("query_id", "rank").collect()
