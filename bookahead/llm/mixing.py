@@ -4,8 +4,9 @@ Token counts are summed for every combination of the three.  Iterative
 proportional fitting then rakes the share to keep of each combination: to the
 targets by source, then by language, then by topic, and again until all hold.
 A share cannot pass 1, so documents are never repeated; where a target asks for
-more than there is, everything is kept.  Each document stays with its
-combination's share as its probability, decided by a hash of the document.
+more than there is, everything is kept and the others take over what is missing.
+Each document stays with its combination's share as its probability, decided by
+a hash of the document.
 
 Only the table of combinations takes part in the fitting.
 """
@@ -47,23 +48,49 @@ def smoothed_targets(cells: DataFrame, dimension: str, power: float) -> DataFram
     return sums.select(dimension, (F.col("weight") / total).alias("target"))
 
 
+def common_factor(rows: DataFrame, claim: Column, room: Column, total: float) -> float:
+    """The factor at which the claims, none of them granted beyond its room, come to ``total``, or to all there is.
+
+    Each pass finds the claims that the last factor grants in full and shares out the rest.
+    """
+    factor = 0.0
+    while True:
+        full = claim * F.lit(factor) >= room
+        granted, open_ = rows.agg(F.sum(F.when(full, room)), F.sum(F.when(~full, claim))).first()
+        better = (total - (granted or 0)) / open_ if open_ else factor
+        if better <= factor * (1 + 1e-9):
+            return factor
+        factor = better
+
+
 def fit_shares(cells: DataFrame, targets: dict[str, DataFrame], keep: float, rounds: int = 8) -> DataFrame:
     """``cells`` with the ``share`` of each to keep, so that ``keep`` of all tokens meet the targets.
 
-    A value without a target is not kept.
+    A value without a target is not kept.  What a value has too little of goes to
+    the others of its dimension in proportion to their targets.  Where the targets
+    contradict each other, ``keep`` is met and the targets nearly.
     """
     budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     shares = cells.withColumn("share", F.lit(float(keep)))
     for dimension, target in targets.items():
-        shares = shares.join(target.select(dimension, F.col("target").alias(f"{dimension}_target")), dimension, "left")
+        asked = cells.groupBy(dimension).agg(F.sum("tokens").alias("room")).join(target.select(dimension, "target"), dimension)
+        factor = common_factor(asked, F.col("target"), F.col("room"), budget)
+        wanted = asked.select(dimension, F.least("room", F.col("target") * F.lit(factor)).alias(f"{dimension}_wanted"))
+        shares = shares.join(wanted, dimension, "left")
     shares = stored(shares, "shares")
+    kept = F.col("tokens") * F.col("share")
     for _ in range(rounds):
         for dimension in targets:
-            have = shares.groupBy(dimension).agg(F.sum(F.col("tokens") * F.col("share")).alias("have"))
-            factor = F.coalesce(F.col(f"{dimension}_target") * budget / F.when(F.col("have") > 0, F.col("have")), F.lit(0.0))
+            have = shares.groupBy(dimension).agg(
+                F.sum(F.when(F.col("share") >= 1, kept).otherwise(0.0)).alias("whole"), F.sum(F.when(F.col("share") < 1, kept).otherwise(0.0)).alias("part"))
+            want = F.coalesce(F.col(f"{dimension}_wanted"), F.lit(0.0))
+            # combinations that are kept whole can give no more, so the others make up for them
+            factor = F.when(want < F.col("whole") + F.col("part"), want / (F.col("whole") + F.col("part"))).when(
+                F.col("part") > 0, (want - F.col("whole")) / F.col("part")).otherwise(1.0)
             # the sums and the shares both read the table, so each step is written: the plan would double with every one
-            shares = stored(shares.join(have, dimension).withColumn("share", F.least(F.lit(1.0), F.col("share") * factor)).drop("have"), "shares")
-    return shares
+            shares = stored(shares.join(have, dimension).withColumn("share", F.least(F.lit(1.0), F.col("share") * factor)).drop("whole", "part"), "shares")
+    factor = common_factor(shares, kept, F.col("tokens"), budget)
+    return shares.withColumn("share", F.least(F.lit(1.0), F.col("share") * F.lit(factor)))
 
 
 def mix_to_targets(

@@ -83,3 +83,21 @@ def test_sample_meets_its_targets(spark):
     assert sums("source") == pytest.approx({"a": 0.5, "b": 0.3, None: 0.2}, abs=0.03)
     assert sums("lang") == pytest.approx({"x": 0.5, "y": 0.5}, abs=0.03)
     assert mixing.mix_to_targets(docs.limit(0)).count() == 0
+
+
+def test_rare_values_leave_their_part_to_others(spark):
+    sizes = {("a", "x", "p"): 700_000, ("a", "y", "p"): 90_000, ("b", "x", "p"): 120_000, ("b", "x", "q"): 60_000, ("c", "y", "q"): 20_000, ("c", "x", "r"): 10_000}
+    cells = spark.createDataFrame([(*k, n) for k, n in sizes.items()], "source string, lang string, topic string, tokens long")
+    for keep in (0.5, 0.8):
+        targets = {d: mixing.smoothed_targets(cells, d, 0.7) for d in mixing.DIMENSIONS}
+        got = mixing.fit_shares(cells, targets, keep).collect()
+        assert all(0 <= r.share <= 1 for r in got)
+        assert sum(r.tokens * r.share for r in got) == pytest.approx(keep * 1_000_000, rel=1e-6)
+    room, asked = {"a": 900, "b": 80, "c": 20}, {"a": 0.6, "b": 0.3, "c": 0.1}
+    cells = spark.createDataFrame([(s, v, n // 2) for s, n in room.items() for v in "xy"], "source string, lang string, tokens long")
+    targets = {"source": spark.createDataFrame(list(asked.items()), "source string, target double"),
+               "lang": spark.createDataFrame([("x", 0.55), ("y", 0.45)], "lang string, target double")}
+    got = mixing.fit_shares(cells, targets, 0.5).collect()
+    sums = lambda d: {v: sum(r.tokens * r.share for r in got if r[d] == v) for v in {r[d] for r in got}}
+    assert sums("source") == pytest.approx({"a": 400, "b": 80, "c": 20}, rel=0.03)
+    assert sums("lang") == pytest.approx({"x": 275, "y": 225}, rel=0.03)
