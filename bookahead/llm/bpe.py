@@ -60,6 +60,7 @@ class ByteLevelCodec:
         self._model, self._split = library.model, library.pre_tokenizer
         vocab, added = spec["model"]["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.size = max([*vocab.values(), *added.values()]) + 1
+        self.added = tuple(added)
         byte_of = byte_of_char()
         self._chars = {b: c for c, b in byte_of.items()}
         self._bytes = [b""] * self.size

@@ -3,9 +3,10 @@
 A conversation becomes ``<s>``, then for each turn ``[INST]`` role ``[/INST]``
 text ``</s>``.  The four marks are ids of their own above the tokenizer's
 vocabulary: roles and texts are encoded separately and the marks put between
-them, so no text can produce one.  For the rendered string to be as safe, a
-backslash is put inside every mark that a text spells out, and backslashes are
-doubled; reading back undoes both.
+them, so no text can produce one.  The tokenizer has control strings of its own,
+which it would turn into their ids wherever a text spells them out.  So a
+backslash is put inside every such string and every mark in a text, which keeps
+the rendered string as safe, and backslashes are doubled; reading back undoes both.
 
 The mask covers the assistant's texts and nothing else; it is the running sum
 of +1 where such a text starts and -1 where it ends.
@@ -13,6 +14,7 @@ of +1 where such a text starts and -1 where it ends.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
 from collections.abc import Iterator
@@ -27,12 +29,18 @@ from bookahead.llm.frames import small_batches
 
 MARKS = ("<s>", "</s>", "[INST]", "[/INST]")
 BEGIN, END, ROLE, TEXT = range(4)
-_SPELLED = re.compile("|".join(map(re.escape, MARKS)) + r"|\\")
 _ESCAPED = re.compile(r"\\(\\?)")
 
 
-def escape(text: str) -> str:
-    return _SPELLED.sub(lambda m: "\\\\" if m[0] == "\\" else m[0][0] + "\\" + m[0][1:], text)
+@functools.cache
+def _spelled(controls: tuple[str, ...]) -> re.Pattern:
+    """A backslash, or the first character of a control string, also where two overlap."""
+    return re.compile(rf"\\|(?={'|'.join(map(re.escape, controls))}).", re.DOTALL)
+
+
+def escape(text: str, added: tuple[str, ...] = ()) -> str:
+    """``text`` with no mark and none of the tokenizer's ``added`` strings left in it."""
+    return _spelled(MARKS + added).sub(lambda m: m[0] + "\\", text)
 
 
 def unescape(text: str) -> str:
@@ -42,7 +50,7 @@ def unescape(text: str) -> str:
 def assemble(turns: list[tuple[str, str]], c: ByteLevelCodec, learn: str = "assistant") -> tuple[np.ndarray, np.ndarray]:
     """Ids and loss mask of one conversation."""
     mark = [np.array([c.size + i], np.uint32) for i in range(len(MARKS))]
-    coded = c.encode_all([escape(x) for turn in turns for x in turn])
+    coded = c.encode_all([escape(x, c.added) for turn in turns for x in turn])
     parts, learnt = [mark[BEGIN]], [False]
     for i, (role, _) in enumerate(turns):
         parts += [mark[ROLE], coded[2 * i], mark[TEXT], coded[2 * i + 1], mark[END]]

@@ -91,3 +91,13 @@ def test_marks_are_escaped():
     for text in ("[INST]", "\\[INST]", "[\\INST]", "<s></s>", "\\", "<<s>\\\\", "plain"):
         assert chat.unescape(chat.escape(text)) == text
         assert not any(m in chat.escape(text) for m in chat.MARKS)
+
+
+def test_no_text_gives_a_control_id(tokenizers_dir):
+    c = bpe.codec(f"{tokenizers_dir}/byte_bpe_50k.json")
+    controls = {int(c.encode(t)[0]) for t in c.added}
+    # made-up turns that spell out the tokenizer's control strings
+    turns = [(t, f"a{t}{t} \\{t}") for t in c.added]
+    ids, _ = chat.assemble(turns, c)
+    assert controls and not controls & set(ids.tolist())
+    assert chat.turns_of(ids, c) == turns
