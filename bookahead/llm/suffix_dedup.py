@@ -22,14 +22,20 @@ that can match:
    quoted all over the corpus) is not sorted in one task: its windows are
    counted by 64-bit hashes in Spark instead, with the same result.
 
+Passages can also be measured in words.  Every word is then written as a code of
+``CODE`` bytes and the same search runs over the codes, so a passage repeats when
+its words do, whatever their length and the white space between them.
+
 Matches never cross documents.  A null text is empty.  Rows that repeat an id
 are documents of their own; equal rows give equal results.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,6 +44,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookahead.llm import rolling
+from bookahead.llm.fragments import Remembered
 from bookahead.llm.frames import row_key, small_batches, stored
 
 # bytes of text hashed at once; the arrays of one block stay in the CPU's cache
@@ -45,6 +52,21 @@ BLOCK = 1 << 18
 MIN_LENGTH = 64
 # neighbouring windows counted together where a fingerprint has too many contexts to sort
 RUN = 8
+# bytes that stand for a word
+CODE = 4
+# scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+
+
+@functools.cache
+def _code_of() -> Remembered:
+    return Remembered(lambda word: xxhash.xxh32_digest(word.encode()))
+
+
+def word_codes(text: str) -> bytes:
+    """``CODE`` bytes for every word; in scripts without spaces each character is one."""
+    return b"".join(map(_code_of().__getitem__, WORD.findall(text)))
 
 
 def _blocks(texts: list[bytes], length: int) -> Iterator[list[int]]:
@@ -105,10 +127,10 @@ def anchors(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]
         yield (np.array(block)[doc], start - (ends - sizes)[doc], count, anchor - start, prints[anchor], context)
 
 
-def _anchor_rows(length: int):
+def _anchor_rows(length: int, coded: Callable[[str], bytes]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            texts = [(t or "").encode() for t in b.text]
+            texts = [coded(t or "") for t in b.text]
             keys = b.key.to_numpy()
             for text, start, count, before, fingerprint, context in anchors(texts, length):
                 yield pd.DataFrame({
@@ -210,13 +232,13 @@ def repeated_windows(contexts: list[bytes], before: np.ndarray, windows: np.ndar
     return first, last
 
 
-def _context_bytes(length: int):
+def _context_bytes(length: int, coded: Callable[[str], bytes]):
     """Cut the wanted contexts out of each text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
             for text, cuts in zip(b.text, b.cuts, strict=True):
-                data = (text or "").encode()
+                data = coded(text or "")
                 rows += [(c["fingerprint"], c["context"], c["before"], c["windows"], bool(c["large"]),
                           data[c["start"] : c["start"] + c["windows"] + length - 1]) for c in cuts]
             yield pd.DataFrame(rows, columns=["fingerprint", "context", "before", "windows", "large", "bytes"])
@@ -310,13 +332,16 @@ def _count_windows(pieces: DataFrame, length: int) -> DataFrame:
     return settled.unionByName(single)
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, sort_limit: int = 256) -> DataFrame:
-    """``(key, spans)``: byte ranges ``[start, stop)`` of each text of ``docs(key, text)`` that repeat, unmerged."""
+def repeated_spans(docs: DataFrame, length: int = 400, sort_limit: int = 256, coded: Callable[[str], bytes] = str.encode) -> DataFrame:
+    """``(key, spans)``: byte ranges ``[start, stop)`` of each text of ``docs(key, text)`` that repeat, unmerged.
+
+    ``coded`` gives the bytes of a text, at most four for a character.
+    """
     if length < MIN_LENGTH:
         raise ValueError(f"length must be at least {MIN_LENGTH}")
     small_batches(docs.sparkSession)
     found = stored(docs.where(F.length("text") * 4 >= length).mapInPandas(
-        _anchor_rows(length),
+        _anchor_rows(length, coded),
         "key long, start int, windows int, before int, fingerprint long, context long"), "anchors")
     contexts = found.groupBy("fingerprint", "context").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "windows", "before")).alias("one"))
@@ -333,7 +358,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, sort_limit: int = 256) ->
             (F.col("contexts") > sort_limit).alias("large")).alias("cut"))
     cuts = partly.groupBy("key").agg(F.collect_list("cut").alias("cuts"))
     pieces = stored(docs.join(cuts, "key").select("text", "cuts").mapInPandas(
-        _context_bytes(length),
+        _context_bytes(length, coded),
         "fingerprint long, context long, before int, windows int, large boolean, bytes binary"
     ).dropDuplicates(["fingerprint", "context"]), "pieces")
 
@@ -369,9 +394,11 @@ def cut_text(data: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(kept)
 
 
-def _with_spans(docs: DataFrame, length: int, sort_limit: int, text_col: str, id_col: str) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, length: int, sort_limit: int, text_col: str, id_col: str, coded: Callable[[str], bytes] = str.encode,
+) -> DataFrame:
     keyed = docs.select("*", row_key(id_col, text_col).alias("_row"))
-    spans = repeated_spans(keyed.select(F.col("_row").alias("key"), F.col(text_col).alias("text")), length, sort_limit)
+    spans = repeated_spans(keyed.select(F.col("_row").alias("key"), F.col(text_col).alias("text")), length, sort_limit, coded)
     return keyed.join(spans.withColumnsRenamed({"key": "_row", "spans": "_spans"}), "_row", "left").drop("_row")
 
 
@@ -409,3 +436,26 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, sort_limit: int =
     out = _with_spans(docs, length, sort_limit, text_col, id_col)
     return out.withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(
         cut(F.col(text_col), F.col("_spans")))).select(*docs.columns)
+
+
+def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the words that ``spans`` of its codes hold whole; white space around them stays."""
+    words = [m.span() for m in WORD.finditer(text)]
+    at, kept = 0, []
+    for start, stop in spans:
+        # codes of the words beside a passage may share a byte with those of its copy
+        first, last = -(-start // CODE), stop // CODE - 1
+        kept.append(text[at : words[first][0]])
+        at = words[last][1]
+    return "".join([*kept, text[at:]])
+
+
+def drop_repeated_word_passages(docs: DataFrame, words: int = 51, sort_limit: int = 256, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without the passages of ``words`` words or more that occur more than once; every other column stays."""
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([t if s is None or t is None else cut_words(t, merge_spans(s)) for t, s in zip(texts, spans, strict=True)])
+
+    out = _with_spans(docs, words * CODE, sort_limit, text_col, id_col, word_codes)
+    return out.withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(
+        cut(F.col(text_col), F.col("_spans")))).select(*docs.columns)

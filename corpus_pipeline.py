@@ -16,8 +16,8 @@ from bookahead.llm.frames import table
 from bookahead.llm.queries import GOOD_FROM, tokenizer_file
 from bookahead.plans.workspace import shared_dir
 
-# a passage of some fifty words
-PASSAGE_BYTES = 240
+# passages of more than fifty words are cut where they repeat
+PASSAGE_WORDS = 51
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,7 +33,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages that they share with others."""
-    return suffix_dedup.drop_repeated_passages(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return suffix_dedup.drop_repeated_word_passages(docs, PASSAGE_WORDS).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

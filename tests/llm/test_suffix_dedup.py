@@ -65,3 +65,18 @@ def test_text_is_cut_and_other_columns_stay(spark):
     got = suffix_dedup.drop_repeated_passages(docs.withColumnRenamed("_spans", "key"), LENGTH)
     assert got.columns == ["doc_id", "text", "key"]
     assert {r.doc_id: (r.text, r.key) for r in got.collect()} == {1: ("one ", 5), 2: (" two", None), 3: (None, 1)}
+
+
+def test_passages_are_measured_in_words(spark):
+    rng = random.Random(6)
+    some = lambda n, size: " ".join("".join(rng.choice("abcdefghij") for _ in range(size)) for _ in range(n))
+    short, long, left, right = some(51, 2), some(50, 12), some(30, 9), some(30, 9)
+    unspaced = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(60))
+    texts = {
+        1: f"One {short} a", 2: f"Two\n{short.replace(' ', chr(10), 9)}\nb",  # 51 short words, wrapped in another way
+        3: f"Three {long} c", 4: f"Four {long} d",  # 50 long words
+        5: f"Five {left} {right} e", 6: f"Six {left} f", 7: f"Seven {right} g",  # two short repeats side by side
+        8: f"Eight {unspaced} h", 9: f"Nine {unspaced} i", 10: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in suffix_dedup.drop_repeated_word_passages(docs, 51).collect()}
+    assert got == texts | {1: "One  a", 2: "Two\n\nb", 8: "Eight  h", 9: "Nine  i"}
