@@ -8,6 +8,11 @@ than ``2 * TABLES`` bits are certain to meet in one of the tables, and more
 distant ones often do.  Codes that meet and are close enough are compared
 by the cosine of the original vectors.
 
+Codes are made of what sets a vector apart from the mean.  The smaller that is,
+the wider the angle between two near duplicates as seen from the mean, so such
+vectors are looked up with changes of more bits.  Those too close to the mean
+for any code to help are compared with all vectors of their label.
+
 Equal vectors of one label are one entry until the result, so a large group of
 copies is never paired up.
 """
@@ -15,6 +20,8 @@ copies is never paired up.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -28,6 +35,9 @@ from bookahead.llm.vectors import comparable, usual_length
 BITS = 64
 TABLES = 6
 SAMPLE_ROWS = 20_000
+# most bits changed in a part, and the share of links at the threshold that may miss each other in all tables
+MAX_CHANGES = 3
+MISSED = 0.005
 
 
 @dataclass(frozen=True)
@@ -64,6 +74,24 @@ def codes(vectors: np.ndarray, rotation: Rotation) -> np.ndarray:
     return (on.astype(np.uint64) << np.arange(rotation.bits, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
+def part_bounds(bits: int) -> list[tuple[int, int]]:
+    return [(bits * i // TABLES, bits * (i + 1) // TABLES) for i in range(TABLES)]
+
+
+def search_range(vectors: np.ndarray, rotation: Rotation, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector the bits to change in a part (0: compare with all) and the most bits in which a link's codes differ."""
+    apart = np.linalg.norm(_unit(vectors) - rotation.centre, axis=1)
+    # two unit vectors at the threshold are this far from each other, wherever they are seen from
+    distance = np.sqrt(2 * (1 - np.clip(threshold, -1, 1)))
+    share = 2 * np.arcsin(np.minimum(1, distance / 2 / np.maximum(apart, 1e-12))) / np.pi
+    changes = np.zeros(len(vectors), np.int32)
+    for n in range(MAX_CHANGES, 0, -1):
+        met = lambda w: sum(comb(w, k) * share**k * (1 - share) ** (w - k) for k in range(n + 1))
+        changes[np.prod([1 - met(b - a) for a, b in part_bounds(rotation.bits) if b > a], axis=0) <= MISSED] = n
+    # the bits that differ on average, and four standard deviations more
+    return changes, np.ceil(rotation.bits * share + 4 * np.sqrt(rotation.bits * share * (1 - share)) + 1).astype(np.int32)
+
+
 def _cosine(a: str, b: str) -> Column:
     """In double precision; vectors are scaled first, so that squares neither vanish nor overflow."""
     dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)
@@ -98,25 +126,33 @@ def near_duplicate_vectors(
         return slim.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     rotation = learn_rotation(np.array([r[0] for r in sample], np.float64))
 
-    @F.pandas_udf("long")
-    def code(v: pd.Series) -> pd.Series:
-        return pd.Series(codes(np.stack(v.to_numpy()).astype(np.float64), rotation) if len(v) else np.empty(0, np.int64))
+    @F.pandas_udf("code long, changes int, reach int")
+    def code(v: pd.Series) -> pd.DataFrame:
+        x = np.stack(v.to_numpy()).astype(np.float64) if len(v) else np.ones((0, length))
+        changes, reach = search_range(x, rotation, threshold)
+        return pd.DataFrame({"code": codes(x, rotation), "changes": changes, "reach": reach})
 
-    coded = stored(once.select("node", "label", _scaled("vector").alias("vector"), code("vector").alias("code")), "codes")
-    bounds = [rotation.bits * i // TABLES for i in range(TABLES + 1)]
+    coded = stored(once.select("node", "label", _scaled("vector").alias("vector"), code("vector").alias("at")).select("node", "label", "vector", "at.*"), "codes")
     part = lambda a, b: F.shiftrightunsigned("code", a).bitwiseAND(F.lit((1 << (b - a)) - 1))
-    parts = [(i, a, b) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
+    parts = [(i, a, b) for i, (a, b) in enumerate(part_bounds(rotation.bits)) if b > a]
     table = F.explode(F.array(*[F.struct(F.lit(i).alias("table"), part(a, b).alias("part")) for i, a, b in parts]))
-    probe = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("table"), part(a, b).bitwiseXOR(F.lit(flip)).alias("part"))
-        for i, a, b in parts for flip in (0, *(1 << j for j in range(b - a)))]))
+
+    def changed(i: int, a: int, b: int) -> Column:
+        """The part with up to ``changes`` of its bits changed."""
+        masks = [sum(1 << j for j in on) for n in range(MAX_CHANGES + 1) for on in combinations(range(b - a), n)]
+        wanted = F.element_at(F.array(*[F.lit(sum(comb(b - a, k) for k in range(n + 1))) for n in range(1, MAX_CHANGES + 1)]), F.col("changes"))
+        return F.transform(F.slice(F.lit(masks).cast("array<bigint>"), 1, wanted), lambda m: F.struct(F.lit(i).alias("table"), part(a, b).bitwiseXOR(m).alias("part")))
+
+    probe = F.explode(F.flatten(F.array(*[changed(*p) for p in parts])))
     index = coded.select(F.col("node").alias("b"), "label", F.col("code").alias("code_b"), table.alias("at")).select("b", "label", "code_b", "at.*")
-    probes = coded.select(F.col("node").alias("a"), "label", F.col("code").alias("code_a"), probe.alias("at")).select("a", "label", "code_a", "at.*")
-    # bits that differ at the threshold's angle on average, and four standard deviations more
-    share = float(np.arccos(np.clip(threshold, -1, 1)) / np.pi)
-    reach = int(np.ceil(rotation.bits * share + 4 * np.sqrt(rotation.bits * share * (1 - share)) + 1))
+    probes = coded.where("changes > 0").select(
+        F.col("node").alias("a"), "label", F.col("code").alias("code_a"), "reach", probe.alias("at")).select("a", "label", "code_a", "reach", "at.*")
     met = probes.join(index, ["label", "table", "part"]).where(
-        (F.col("a") < F.col("b")) & (F.bit_count(F.col("code_a").bitwiseXOR(F.col("code_b"))) <= reach)).select("a", "b").distinct()
+        (F.col("a") < F.col("b")) & (F.bit_count(F.col("code_a").bitwiseXOR(F.col("code_b"))) <= F.col("reach"))).select("a", "b").distinct()
+    central = coded.where("changes = 0").select(F.col("node").alias("a"), "label")
+    if central.limit(1).count():
+        met = met.unionByName(central.join(coded.select(F.col("node").alias("b"), "label"), "label").where("a <> b").select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
     of = lambda side: coded.select(F.col("node").alias(side), F.col("vector").alias(f"of_{side}"))
     links = stored(met.join(of("a"), "a").join(of("b"), "b").where(_cosine("of_a", "of_b") >= threshold).select("a", "b"), "vector-links")
 

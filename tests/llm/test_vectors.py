@@ -79,6 +79,21 @@ def test_links_agree_with_all_pairs(spark, rows):
     assert {i: (r.n_links, r.component_id, r.kept) for i, r in got.items()} == {i: (count[i], label[i], label[i] == i) for i in got}
 
 
+@pytest.mark.parametrize("common", [0.5, 0.8, 0.9])
+def test_links_of_vectors_with_a_common_part(spark, common):
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    own = unit(rng.standard_normal((500, 63)))
+    other = unit(rng.standard_normal((500, 63)))
+    turn = 1 - 0.065 / (1 - common)  # pairs have a cosine of about 0.935
+    near = unit(turn * own + np.sqrt(1 - turn**2) * other)
+    x = np.column_stack([np.full(1000, np.sqrt(common)), np.sqrt(1 - common) * np.vstack([own, near])])
+    df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label int")
+    found = sum(r.n_links for r in embedding_dedup.near_duplicate_vectors(df).collect())
+    links = int((x @ x.T >= 0.93).sum()) - 1000
+    assert links > 500 and 0.98 * links <= found <= links
+
+
 def test_dedup_of_nothing(spark):
     df = spark.createDataFrame([(1, None, 1), (None, [0.0], None)], "vec_id long, embedding array<float>, label int")
     assert sorted(map(tuple, embedding_dedup.near_duplicate_vectors(df).collect()), key=str) == [(1, 0, 1, True), (None, 0, None, True)]
