@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookahead.llm import bpe, embedding_dedup, langid, minhash, mixing, neighbours, quality, suffix_dedup, token_files
+from bookahead.llm import bpe, embedding_dedup, langid, minhash, mixing, neighbours, quality, secret_scan, suffix_dedup, token_files
 from bookahead.llm.frames import table
 from bookahead.plans.workspace import shared_dir
 
@@ -82,3 +82,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     model = langid.fit_languages(docs.where(_fold(4) != 2))
     return langid.with_language(docs.select("doc_id", "text", (_fold(4) == 2).alias("held_out")), model).drop("text")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    return secret_scan.secret_report(table(spark, root, "documents"))
