@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from bookahead.llm import recompression
 
-# words that share a grammar, and candidates extended at once
-BLOCK = 1 << 16
+# bytes of texts that share a grammar, and candidates extended at once
+BLOCK = 1 << 19
 CANDIDATES = 1 << 19
 
 
@@ -91,28 +91,14 @@ def runs_of(sizes: np.ndarray, words: np.ndarray, repeats: int = 4, shortest: in
     return out[np.lexsort((out[:, 3], out[:, 1], out[:, 0]))]
 
 
-def _blocks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Neighbouring texts with about ``BLOCK`` words together."""
-    first = 0
-    for i in range(1, len(bounds)):
-        if bounds[i] - bounds[first] >= BLOCK or i == len(bounds) - 1:
-            yield first, i
-            first = i
-
-
 RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
 
-def collapse_texts(texts: pa.Array, repeats: int, shortest: int) -> pa.StructArray:
-    """``(runs, collapsed)`` of every text."""
-    words, bounds = split_words(texts.cast(pa.large_string()))
-    coded = words.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    parts = [np.empty((0, 4), np.int64)]
-    for a, b in _blocks(bounds):
-        part = runs_of(np.diff(bounds[a : b + 1]), coded[bounds[a] : bounds[b]], repeats, shortest)
-        part[:, 0] += a
-        parts.append(part)
-    text, start, length, period = np.concatenate(parts).T
+def collapse_texts(texts: pa.LargeStringArray, repeats: int, shortest: int) -> pa.StructArray:
+    """``(runs, collapsed)`` of every text; all texts share one grammar."""
+    words, bounds = split_words(texts)
+    coded = words.dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    text, start, length, period = runs_of(np.diff(bounds), coded, repeats, shortest).T
     # words after the first period of a run go
     change = np.zeros(len(coded) + 1, np.int64)
     np.add.at(change, bounds[text] + start + period, 1)
@@ -125,6 +111,17 @@ def collapse_texts(texts: pa.Array, repeats: int, shortest: int) -> pa.StructArr
     return pa.StructArray.from_arrays([runs, collapsed], ["runs", "collapsed"])
 
 
+def _blocks(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
+    """Neighbouring texts of about ``BLOCK`` bytes together."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + BLOCK, "right")))
+        yield texts.slice(first, last - first).cast(pa.large_string())
+        first = last
+
+
 def with_runs(docs: DataFrame, text_col: str = "text", out_col: str = "loops", repeats: int = 4, shortest: int = 6) -> DataFrame:
     """``docs`` with a structure of the text's ``runs`` (``start``, ``length``, ``period`` in words, in order) and
     its ``collapsed`` words, joined by one space.  A column named ``out_col`` is replaced."""
@@ -133,7 +130,9 @@ def with_runs(docs: DataFrame, text_col: str = "text", out_col: str = "loops", r
 
     @F.arrow_udf("runs array<struct<start: long, length: long, period: long>>, collapsed string")
     def loops(texts: pa.Array) -> pa.Array:
-        return collapse_texts(texts, repeats, shortest)
+        if not len(texts):
+            return collapse_texts(texts.cast(pa.large_string()), repeats, shortest)
+        return pa.concat_arrays([collapse_texts(b, repeats, shortest) for b in _blocks(texts)])
 
     return docs.withColumn(out_col, loops(F.col(text_col).cast("string")))
 
