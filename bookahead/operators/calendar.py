@@ -132,15 +132,15 @@ def history_from_rows(raw: DataFrame, key_col: str = "snapshot_key", closed: int
     NULL simply drops out of the minimum, and a key whose rows all failed
     ends with a NULL minimum and is removed after the aggregate.
 
-    ``only`` (columns ``listing_id`` and optionally ``city``) restricts the
-    history to those listings with a semi-join applied to the parsed rows,
-    before anything is shuffled; adaptive execution broadcasts it when small.
+    ``only`` (columns ``listing_id`` and optionally ``city`` and ``date``) restricts
+    the history to those listings or nights with a semi-join applied to the parsed
+    rows, before anything is shuffled; adaptive execution broadcasts it when small.
     """
     t = tag_calendar(raw.select(key_col, "listing_id", "date", "available"), key_col)
     if only is not None:
-        keys = [c for c in ("city", "listing_id") if c in only.columns]
-        wanted = only.select(*keys).distinct().withColumnRenamed("listing_id", "listing_id_value")
-        t = t.join(wanted, [k if k != "listing_id" else "listing_id_value" for k in keys], "left_semi")
+        parsed = {"city": "city", "listing_id": "listing_id_value", "date": "date_value"}
+        keys = {c: name for c, name in parsed.items() if c in only.columns}
+        t = t.join(only.select(*(F.col(c).alias(name) for c, name in keys.items())).distinct(), list(keys.values()), "left_semi")
     lead = F.when(counted_rows_condition(), F.when(
         F.col("available") == "t", F.datediff("date_value", "scrape_date")).otherwise(F.lit(closed)))
     agg = t.groupBy(

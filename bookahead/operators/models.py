@@ -49,10 +49,14 @@ def _score(rows: DataFrame, fitted: DataFrame, levels: list[list[str]], shrink:
     """Join each level of the fitted table to ``rows`` and add the shrunk ``_estimate``.
 
     The overall mean is the prior of the coarsest level; each finer level is
-    pulled toward the estimate of the level above it.
+    pulled toward the estimate of the level above it.  Without training rows
+    every estimate is 0.
     """
     cols = list(dict.fromkeys(c for keys in levels for c in keys))
-    top = fitted.where(F.col("gid") == _gid([], cols)).select((F.col("s") / F.col("n")).alias("_prior"))
+    # read once for each level
+    fitted = fitted.checkpoint()
+    # an aggregate of all rows has one row even if the table has none
+    top = fitted.where(F.col("gid") == _gid([], cols)).agg((F.sum("s") / F.sum("n")).alias("_prior"))
     out = rows.crossJoin(F.broadcast(top))
     est = F.coalesce(F.col("_prior"), F.lit(0.0))
     for i, keys in enumerate(levels):

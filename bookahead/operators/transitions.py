@@ -74,27 +74,43 @@ def calendar_price_changes(priced_calendar: DataFrame) -> DataFrame:
     )
 
 
-def _latest_struct() -> list:
-    # max over (scrape_date, ...) picks the newest snapshot; within it, true
-    # beats false for openness and the negated price picks the smallest price
+# more than twice the largest price in cents
+_PRICES = 2 * 10**12
+
+
+def _newest() -> list:
+    """The newest snapshot's openness and smallest price, each packed behind its day into one number.
+
+    The maximum of a number is kept in place while rows are hashed; that of a
+    structure would make Spark sort all rows first.
+    """
+    day = F.unix_date("scrape_date").cast("long")
+    cents = (F.col("price") * 100).cast("long")
     return [
-        F.max(F.struct("scrape_date", (F.col("available") == "t").alias("o"))).alias("lo"),
-        F.max(F.struct("scrape_date", (-F.col("price")).alias("np"))).alias("lp"),
+        F.max(day * 2 + F.coalesce((F.col("available") == "t").cast("long"), F.lit(0))).alias("state"),
+        F.max(day * _PRICES + (_PRICES // 2 - cents)).alias("cheapest"),
     ]
 
 
+def _newest_price() -> F.Column:
+    """The price packed by ``_newest``, if the newest snapshot has one."""
+    rest = F.pmod("cheapest", F.lit(_PRICES))
+    day, newest = F.col("cheapest") - rest, (F.col("state") - F.pmod("state", F.lit(2))) / 2
+    return F.when(day == newest.cast("long") * _PRICES, ((_PRICES // 2 - rest).cast("decimal(14,0)") / 100).cast("decimal(12,2)"))
+
+
 def latest_calendar_state(priced_calendar: DataFrame) -> DataFrame:
     """Each listing-date's state in the newest snapshot that shows it.
 
     Landing order plays no part: only the scrape date decides.  One grouped
     aggregate with partial aggregation, no window.
     """
-    agg = priced_calendar.groupBy(*DATE_KEY).agg(*_latest_struct())
+    agg = priced_calendar.groupBy(*DATE_KEY).agg(*_newest())
     return agg.select(
         *DATE_KEY,
-        F.col("lo.scrape_date").alias("scrape_date"),
-        F.coalesce(F.col("lo.o"), F.lit(False)).alias("is_open"),
-        F.when(F.col("lp.scrape_date") == F.col("lo.scrape_date"), -F.col("lp.np")).cast("decimal(12,2)").alias("price"),
+        F.date_from_unix_date(F.floor(F.col("state") / 2).cast("int")).alias("scrape_date"),
+        (F.pmod("state", F.lit(2)) == 1).alias("is_open"),
+        _newest_price().alias("price"),
     )
 
 
@@ -105,11 +121,8 @@ def price_by_lead_band(priced_calendar: DataFrame) -> DataFrame:
     date), so both come from one aggregate instead of a join.
     """
     per_date = priced_calendar.groupBy(*DATE_KEY).agg(
-        F.min(lead_time_expr(CLOSED)).alias("lead_time"), *_latest_struct()
-    ).select(
-        "city", "lead_time",
-        F.when(F.col("lp.scrape_date") == F.col("lo.scrape_date"), -F.col("lp.np")).alias("price"),
-    )
+        F.min(lead_time_expr(CLOSED)).alias("lead_time"), *_newest()
+    ).select("city", "lead_time", _newest_price().alias("price"))
     return per_date.groupBy("city", lead_band("lead_time").alias("band")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("price").alias("priced"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookahead.operators import links as lk
+from bookahead.plans.archives import ingest_archives
 from bookahead.plans.sql_views import key_city, key_kind, key_scrape_date
 from bookahead.plans.workspace import work_dir
 from bookahead.sources import tables
@@ -78,3 +79,9 @@ def invalid_dataset_links(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_archive_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys that two or more distinct links would write, with the sorted links."""
     return lk.duplicate_archive_keys(lk.download_manifest(_links(spark, root)))
+
+
+def pending_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """The next crawl's work list: archives that index pages offer and the store still lacks."""
+    manifest = lk.download_manifest(_links(spark, root))
+    return lk.pending_downloads(manifest, tables.index_pages(spark, root), ingest_archives(spark, root), tables.archives(spark, root))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookahead.operators import calendar as cal
+from bookahead.operators import demand
 from bookahead.operators import snapshots as snap
 from bookahead.operators import summaries as summ
 from bookahead.operators import transitions as tr
@@ -351,3 +352,29 @@ SELECT l.*, (SELECT count(*) FROM s WHERE s.city = l.city AND s.scrape_date BETW
 def approx_distinct_listings(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct listings per snapshot, beside the exact count."""
     return tr.approx_distinct_listings(_calendar(spark, root))
+
+
+# ---- booking behaviour ----------------------------------------------------
+
+def booking_lead_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How many days ahead the stays of each city are booked, although snapshots only bound the day of a booking."""
+    return demand.lead_distribution(demand.booking_lead_ranges(_calendar(spark, root)))
+
+
+def booking_pace(spark: SparkSession, root: str) -> DataFrame:
+    """How full each city is for its coming nights, beside the same weekday at the same time a year before."""
+    return demand.booking_pace(_calendar(spark, root))
+
+
+BOOKING_PACE_SQL = f"""WITH {NORMALIZED_CALENDAR},
+states AS (SELECT city, scrape_date, date, listing_id, min(CASE WHEN available = 't' THEN 0 ELSE 1 END) AS closed
+           FROM normalized_calendar WHERE date >= scrape_date GROUP BY city, scrape_date, date, listing_id),
+shares AS (SELECT city, scrape_date, date, count(*) AS listings, avg(closed) AS closed_share FROM states GROUP BY ALL),
+snaps AS (SELECT DISTINCT city, scrape_date FROM normalized_calendar),
+prior AS (SELECT a.city, a.scrape_date, b.scrape_date AS prior_scrape FROM snaps a JOIN snaps b
+          ON a.city = b.city AND abs(b.scrape_date - (a.scrape_date - 364)) <= 60
+          QUALIFY row_number() OVER (PARTITION BY a.city, a.scrape_date
+                                     ORDER BY abs(b.scrape_date - (a.scrape_date - 364)), b.scrape_date) = 1)
+SELECT s.city, s.scrape_date, s.date, s.listings, s.closed_share, p.prior_scrape, b.closed_share AS prior_closed_share
+FROM shares s LEFT JOIN prior p USING (city, scrape_date)
+LEFT JOIN shares b ON b.city = s.city AND b.scrape_date = p.prior_scrape AND b.date = s.date - 364"""

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookahead.functions.keys import snapshot_city
+from bookahead.functions.keys import snapshot_city, snapshot_scrape_date
 from bookahead.operators import calendar as cal
 from bookahead.plans.locations import BUILD_LISTING_LOCATIONS_SQL, locations_of
 from bookahead.plans.sql_views import LEAD_HISTORY, NORMALIZED_CALENDAR
@@ -27,6 +27,8 @@ EMBEDDED_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 CUTOFF = dt.datetime(2019, 1, 1)
 REFRESH_CITIES = ("valdoria", "são telmar")
 LOOKUP_LISTING = 2140000000
+# scrape dates of the calendar files that the provider recalled
+WITHDRAWN = (dt.date(2018, 3, 1), dt.date(2018, 5, 31))
 
 
 def embedded_url(name: str | None = None) -> str:
@@ -258,3 +260,47 @@ after AS (SELECT city, listing_id, date, CAST(min(CASE WHEN available = 't' THEN
            FROM normalized_calendar GROUP BY ALL)
 SELECT * FROM before WHERE city NOT IN ('valdoria', 'são telmar')
 UNION ALL SELECT * FROM after WHERE city IN ('valdoria', 'são telmar')"""
+
+
+# ---- withdrawing files from the served history ------------------------------
+
+def withdraw_files(table: VersionedTable, rows: DataFrame, withdrawn: F.Column) -> DataFrame:
+    """Take the files that ``withdrawn`` marks among ``rows`` out of the served history; returns the changed keys.
+
+    A stored minimum can't be lowered back, so it is worked out anew from the
+    remaining files, but only for keys whose value a withdrawn file may have
+    given.  Partitions with a changed key get a new base, all others keep their
+    files, and one manifest commit shows the whole withdrawal.  A second run
+    finds nothing to change.
+    """
+    marked = F.coalesce(withdrawn, F.lit(False))
+    gone = cal.history_from_rows(rows.where(marked)).withColumnRenamed("lead_time", "gone")
+    stored = table.read()
+    if stored is None:
+        return gone.select(*cal.HISTORY_KEY, F.lit(None).cast("int").alias("old_lead_time"), F.lit(None).cast("int").alias("new_lead_time")).limit(0)
+    suspect = stored.join(gone, cal.HISTORY_KEY).where(F.col("gone") <= F.col("lead_time")).select(
+        *cal.HISTORY_KEY, F.col("lead_time").alias("old_lead_time")).checkpoint()
+    left = cal.history_from_rows(rows.where(~marked), only=suspect).withColumnRenamed("lead_time", "new_lead_time")
+    changes = suspect.join(left, cal.HISTORY_KEY, "left").where(~F.col("new_lead_time").eqNullSafe(F.col("old_lead_time"))).checkpoint()
+    touched = [(r["city"], r["b"]) for r in changes.select("city", bucket_of(F.col("listing_id"), table.buckets).alias("b")).distinct().collect()]
+    if touched:
+        kept = table.read(partitions=set(touched)).select(*HISTORY_COLUMNS).join(changes, cal.HISTORY_KEY, "left_anti")
+        again = changes.where(F.col("new_lead_time").isNotNull()).select(*cal.HISTORY_KEY, F.col("new_lead_time").alias("lead_time"))
+        table.replace_partitions(kept.unionByName(again), partitions=touched)
+    return changes
+
+
+def withdraw_snapshots(spark: SparkSession, root: str, scraped: tuple[dt.date, dt.date] = WITHDRAWN) -> DataFrame:
+    """The stored history after the calendar files scraped between two dates were recalled."""
+    rows = tables.calendar_rows(spark, root)
+    table = history_table(spark, work_dir(spark, root, "corrected_history"))
+    if table.version() == 0:
+        table.replace_partitions(cal.history_from_rows(rows))
+    withdraw_files(table, rows, snapshot_scrape_date("snapshot_key").between(*map(F.lit, scraped)))
+    left = table.read()
+    return _history(spark, root).limit(0) if left is None else left.select(*HISTORY_COLUMNS)
+
+
+WITHDRAW_SNAPSHOTS_SQL = f"""WITH {NORMALIZED_CALENDAR}
+SELECT city, listing_id, date, CAST(min(CASE WHEN available = 't' THEN date - scrape_date ELSE 999 END) AS INT) AS lead_time
+FROM normalized_calendar WHERE scrape_date NOT BETWEEN DATE '2018-03-01' AND DATE '2018-05-31' GROUP BY ALL"""
