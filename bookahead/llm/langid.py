@@ -18,16 +18,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookahead.llm import rolling
-from bookahead.llm.frames import small_batches
+from bookahead.llm.frames import free_name, small_batches
 
 STRETCH = 64
 TABLE_BITS = 17
 ORDERS = (1, 2, 3, 4)
 UNKNOWN = "und"
+# training texts of a language, however many languages share the sample
+LEAST_TEXTS = 4
 _LETTER = re.compile(r"[^\W\d_]")
 # bytes that belong to words: letters of ASCII and all parts of longer characters
 _WORD = np.array([b if chr(b).isalpha() and b < 128 or b > 127 else 32 for b in range(256)], np.uint8)
@@ -177,34 +179,29 @@ def predict(texts: list[str | None], model: LanguageModel) -> tuple[list[str], n
     return found, score
 
 
-def fit_languages(docs: DataFrame, sample_rows: int = 800, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
-    """Fit on at most ``sample_rows`` documents with a language, chosen by a hash of their id.
+def training_sample(docs: DataFrame, sample_rows: int, text_col: str, lang_col: str, id_col: str) -> DataFrame:
+    """Texts of every language, as many of each as ``sample_rows`` allows but at least ``LEAST_TEXTS``, chosen by a hash of their id."""
+    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.col(lang_col) != UNKNOWN)).select(
+        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1 << 30)).alias("order"))
+    count = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    each = max(LEAST_TEXTS, sample_rows // max(1, count.count()))
+    # a little more than needed passes the hash test, so that no language is ranked whole
+    likely = known.join(count, "lang").where(F.col("order") * F.col("n") < (1 << 30) * (each * 1.3 + 20))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
+    return likely.withColumn("nth", nth).where(F.col("nth") <= each).orderBy("order", "text").select("text", "lang")
 
-    The same number is taken from each language as far as it has them; the
-    numbers of documents by language are counted over all of ``docs``.
-    """
-    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.col(lang_col) != UNKNOWN))
-    count = known.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(200).collect()
-    if not count:
+
+def fit_languages(docs: DataFrame, sample_rows: int = 800, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
+    """Fit on a sample of about ``sample_rows`` documents with a language, the same number of each language as far as it
+    has them, and at least ``LEAST_TEXTS``.  No language is left out."""
+    rows = training_sample(docs, sample_rows, text_col, lang_col, id_col).collect()
+    if not rows:
         return LanguageModel((), np.zeros((1, 0), np.float32), np.zeros((0, 0)))
-    # a little more than needed passes the hash test, then the limit holds
-    each = max(1, sample_rows // len(count))
-    order = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1 << 30))
-    test = F.lit(False)
-    for r in count:
-        test = test | ((F.col(lang_col) == r[0]) & (order < min(1 << 30, int((1 << 30) * (each * 1.3 + 10) / r[1]))))
-    rows = known.where(test).orderBy(order, text_col).limit(2 * sample_rows).select(text_col, lang_col).collect()
-    taken: dict[str, int] = {}
-    kept = []
-    for text, lang in rows:
-        taken[lang] = taken.get(lang, 0) + 1
-        if taken[lang] <= each:
-            kept.append((text, lang))
-    return train([t for t, _ in kept], [v for _, v in kept])
+    return train([r.text for r in rows], [r.lang for r in rows])
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
-    """``docs`` with the predicted language and its share of the words."""
+    """``docs`` with the predicted language and its share of the words.  Columns of these names are replaced."""
     small_batches(docs.sparkSession)
     held = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -213,5 +210,6 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
         found, score = predict(texts.tolist(), held.value)
         return pd.DataFrame({"lang": found, "score": score})
 
-    return docs.withColumn("_language", tell(F.col(text_col))).select(
-        *docs.columns, F.col("_language.lang").alias(lang_col), F.col("_language.score").alias(score_col))
+    told = free_name(docs, "_language")
+    own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (lang_col.lower(), score_col.lower())]
+    return docs.withColumn(told, tell(F.col(text_col))).select(*own, F.col(f"{told}.lang").alias(lang_col), F.col(f"{told}.score").alias(score_col))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from bookahead.llm import rolling
 from bookahead.llm.components import connected_components
-from bookahead.llm.frames import row_key, small_batches, stored
+from bookahead.llm.frames import free_name, row_key, small_batches, stored
 
 BANDS, ROWS = 24, 4
 BLOCK = 1 << 16
@@ -213,7 +213,6 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, tex
 
     Rows that repeat this id stay once if they are the same text.
     """
-    found = near_duplicates(docs, words, percent, text_col=text_col, id_col=id_col).where("kept").select("_row").distinct()
-    keyed = docs.withColumn("_row", row_key(id_col, text_col))
-    once = keyed.join(found, "_row", "left_semi")
-    return once.dropDuplicates(["_row"]).select(*docs.columns)
+    key = free_name(docs, "_row")
+    found = near_duplicates(docs, words, percent, text_col=text_col, id_col=id_col).where("kept").select(F.col("_row").alias(key)).distinct()
+    return docs.withColumn(key, row_key(id_col, text_col)).join(found, key, "left_semi").dropDuplicates([key]).select(*docs.columns)

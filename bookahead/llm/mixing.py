@@ -24,10 +24,9 @@ DIMENSIONS = ("source", "lang", "topic")
 NONE = "(none)"
 
 
-def word_count(text: str) -> Column:
-    """Words as separated by single spaces, a cheap stand-in for tokens; at least 1."""
-    t = F.coalesce(F.col(text), F.lit(""))
-    return (F.length(t) - F.length(F.replace(t, F.lit(" "), F.lit(""))) + 1).cast("long")
+def token_estimate(text: str) -> Column:
+    """About four bytes a token, whatever the script and the white space; at least 1."""
+    return F.greatest(F.lit(1), F.coalesce(F.octet_length(text), F.lit(0)) / 4).cast("long")
 
 
 def topic_of(text: str) -> Column:
@@ -95,20 +94,25 @@ def fit_shares(cells: DataFrame, targets: dict[str, DataFrame], keep: float, rou
 
 def mix_to_targets(
     docs: DataFrame, keep: float = 0.5, power: float = 0.7, targets: dict[str, DataFrame] | None = None,
-    dimensions: Sequence[str] = DIMENSIONS, text_col: str = "text", id_col: str = "doc_id", seed: int = 11,
+    dimensions: Sequence[str] = DIMENSIONS, text_col: str = "text", id_col: str = "doc_id", seed: int = 11, out_col: str | None = None,
 ) -> DataFrame:
-    """The sampled rows of ``docs`` with ``_topic``, ``_tokens`` and ``_share``, their probability.
-
-    ``targets`` gives ``(dimension, target)`` tables by dimension; others are
-    smoothed from the corpus.  ``topic`` is worked out from the text.  A null
-    value is one of its own, ``(none)``.  Rows that repeat an id and text are kept or
-    dropped together.
+    """The sampled rows of ``docs``.
+
+    ``out_col`` names a structure to add: the row's value of each dimension, its
+    ``tokens`` and its ``share``, the probability of being sampled.  A column of
+    that name is replaced.  ``targets`` gives ``(dimension, target)`` tables by
+    dimension; others are smoothed from the corpus.  ``topic`` is worked out from
+    the text.  A null value is one of its own, ``(none)``.  Rows that repeat an id
+    and text are kept or dropped together.
     """
     value = lambda d: topic_of(text_col) if d == "topic" else F.coalesce(F.col(d).cast("string"), F.lit(NONE))
-    told = docs.withColumns({f"_{d}": value(d) for d in dimensions} | {"_tokens": word_count(text_col)})
-    cells = stored(told.groupBy(*[F.col(f"_{d}").alias(d) for d in dimensions]).agg(F.sum("_tokens").alias("tokens")), "cells")
+    told = docs.select(F.struct("*").alias("row"), *(value(d).alias(d) for d in dimensions), token_estimate(text_col).alias("tokens"))
+    cells = stored(told.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")), "cells")
     wanted = {d: (targets or {}).get(d) or smoothed_targets(cells, d, power) for d in dimensions}
-    shares = fit_shares(cells, wanted, keep).select(*[F.col(d).alias(f"_{d}") for d in dimensions], F.col("share").alias("_share"))
-    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(1 << 40)) / float(1 << 40)
-    extra = ["_topic"] if "topic" in dimensions else []
-    return told.join(shares, [f"_{d}" for d in dimensions]).where(drawn < F.col("_share")).select(*docs.columns, *extra, "_tokens", "_share")
+    shares = fit_shares(cells, wanted, keep).select(*dimensions, "share")
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col(f"row.{id_col}"), F.col(f"row.{text_col}")), F.lit(1 << 40)) / float(1 << 40)
+    kept = told.join(shares, list(dimensions)).where(drawn < F.col("share"))
+    if out_col is None:
+        return kept.select("row.*")
+    own = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() != out_col.lower()]
+    return kept.select(*own, F.struct(*dimensions, "tokens", "share").alias(out_col))

@@ -48,8 +48,8 @@ def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_sample(spark: SparkSession, root: str) -> DataFrame:
     """A sample of documents with balanced sources, languages and topics, and each one's probability."""
-    return mixing.mix_to_targets(table(spark, root, "documents")).select(
-        "doc_id", F.col("source"), F.col("lang"), F.col("_topic").alias("topic"), F.col("_tokens").alias("tokens"), F.col("_share").alias("probability"))
+    return mixing.mix_to_targets(table(spark, root, "documents"), out_col="mix").select(
+        "doc_id", "source", "lang", "mix.topic", "mix.tokens", F.col("mix.share").alias("probability"))
 
 
 def token_stream(spark: SparkSession, root: str) -> DataFrame:

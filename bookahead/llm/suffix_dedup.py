@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 
 from bookahead.llm import rolling
 from bookahead.llm.fragments import Remembered
-from bookahead.llm.frames import row_key, small_batches, stored
+from bookahead.llm.frames import free_name, row_key, small_batches, stored
 
 # bytes of text hashed at once; the arrays of one block stay in the CPU's cache
 BLOCK = 1 << 18
@@ -396,10 +396,12 @@ def cut_text(data: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 def _with_spans(
     docs: DataFrame, length: int, sort_limit: int, text_col: str, id_col: str, coded: Callable[[str], bytes] = str.encode,
-) -> DataFrame:
-    keyed = docs.select("*", row_key(id_col, text_col).alias("_row"))
-    spans = repeated_spans(keyed.select(F.col("_row").alias("key"), F.col(text_col).alias("text")), length, sort_limit, coded)
-    return keyed.join(spans.withColumnsRenamed({"key": "_row", "spans": "_spans"}), "_row", "left").drop("_row")
+) -> tuple[DataFrame, str]:
+    """``docs`` with the spans of each text, and the name of that column, which no column of ``docs`` has."""
+    key, found = free_name(docs, "_row"), free_name(docs, "_spans")
+    keyed = docs.select("*", row_key(id_col, text_col).alias(key))
+    spans = repeated_spans(keyed.select(F.col(key).alias("key"), F.col(text_col).alias("text")), length, sort_limit, coded)
+    return keyed.join(spans.select(F.col("key").alias(key), F.col("spans").alias(found)), key, "left").drop(key), found
 
 
 def removal_report(docs: DataFrame, length: int = 400, sort_limit: int = 256, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -418,7 +420,8 @@ def removal_report(docs: DataFrame, length: int = 400, sort_limit: int = 256, te
 
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = slim.schema["id"].dataType.simpleString()
-    return _with_spans(slim, length, sort_limit, "text", "id").select("id", "text", F.col("_spans").alias("spans")).mapInPandas(
+    out, found = _with_spans(slim, length, sort_limit, "text", "id")
+    return out.select("id", "text", F.col(found).alias("spans")).mapInPandas(
         run, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string").withColumnRenamed("id", id_col)
 
 
@@ -433,9 +436,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, sort_limit: int =
             t if s is None or t is None else cut_text(t.encode(), merge_spans(s)).decode("utf-8", "ignore")
             for t, s in zip(texts, spans, strict=True)])
 
-    out = _with_spans(docs, length, sort_limit, text_col, id_col)
-    return out.withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(
-        cut(F.col(text_col), F.col("_spans")))).select(*docs.columns)
+    out, found = _with_spans(docs, length, sort_limit, text_col, id_col)
+    return out.withColumn(text_col, F.when(F.col(found).isNull(), F.col(text_col)).otherwise(
+        cut(F.col(text_col), F.col(found)))).select(*docs.columns)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
@@ -456,6 +459,6 @@ def drop_repeated_word_passages(docs: DataFrame, words: int = 51, sort_limit: in
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if s is None or t is None else cut_words(t, merge_spans(s)) for t, s in zip(texts, spans, strict=True)])
 
-    out = _with_spans(docs, words * CODE, sort_limit, text_col, id_col, word_codes)
-    return out.withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(
-        cut(F.col(text_col), F.col("_spans")))).select(*docs.columns)
+    out, found = _with_spans(docs, words * CODE, sort_limit, text_col, id_col, word_codes)
+    return out.withColumn(text_col, F.when(F.col(found).isNull(), F.col(text_col)).otherwise(
+        cut(F.col(text_col), F.col(found)))).select(*docs.columns)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bookahead.llm import langid, logistic, mixing, quality
+from bookahead.llm import langid, logistic, minhash, mixing, quality
 
 SOUNDS = {"aa": ["ther", "ing", "ough", "and", "wh"], "bb": ["schen", "ung", "über", "keit", "zw"], "cc": ["ción", "que", "los", "ñe", "dor"]}
 
@@ -76,10 +76,10 @@ def test_sample_meets_its_targets(spark):
     wanted = {
         "source": spark.createDataFrame([("a", 0.5), ("b", 0.3), ("(none)", 0.2)], "source string, target double"),
         "lang": spark.createDataFrame([("x", 0.5), ("y", 0.5)], "lang string, target double")}
-    got = mixing.mix_to_targets(docs, 0.4, targets=wanted)
-    assert got.columns == [*docs.columns, "_topic", "_tokens", "_share"]
-    total = docs.agg(F.sum(mixing.word_count("text"))).first()[0]
-    sums = lambda c: {r[0]: r[1] / total / 0.4 for r in got.groupBy(c).agg(F.sum("_tokens")).collect()}
+    got = mixing.mix_to_targets(docs, 0.4, targets=wanted, out_col="mix")
+    assert got.columns == [*docs.columns, "mix"]
+    total = docs.agg(F.sum(mixing.token_estimate("text"))).first()[0]
+    sums = lambda c: {r[0]: r[1] / total / 0.4 for r in got.groupBy(c).agg(F.sum("mix.tokens")).collect()}
     assert sums("source") == pytest.approx({"a": 0.5, "b": 0.3, None: 0.2}, abs=0.03)
     assert sums("lang") == pytest.approx({"x": 0.5, "y": 0.5}, abs=0.03)
     assert mixing.mix_to_targets(docs.limit(0)).count() == 0
@@ -101,3 +101,24 @@ def test_rare_values_leave_their_part_to_others(spark):
     sums = lambda d: {v: sum(r.tokens * r.share for r in got if r[d] == v) for v in {r[d] for r in got}}
     assert sums("source") == pytest.approx({"a": 400, "b": 80, "c": 20}, rel=0.03)
     assert sums("lang") == pytest.approx({"x": 275, "y": 225}, rel=0.03)
+
+
+def test_columns_of_the_input_are_never_lost(spark):
+    names = ["_share", "_tokens", "_topic", "_language", "tokens", "row", "_row"]
+    docs = spark.createDataFrame([(i, "some text here", "x", "aa", *range(i, i + 7)) for i in range(40)],
+                                 f"doc_id long, text string, source string, lang string, {', '.join(f'{n} int' for n in names)}")
+    rows = {tuple(r) for r in docs.collect()}
+    mixed = mixing.mix_to_targets(docs, 1.0)
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} == rows
+    told = langid.with_language(docs.withColumn("score", F.lit("old")), langid.fit_languages(docs.limit(0)))
+    assert told.columns == [*docs.columns, "lang_pred", "score"]
+    assert {tuple(r)[:-2] for r in told.collect()} == rows
+    kept = minhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [min(rows)]
+
+
+def test_every_language_is_sampled(spark):
+    rows = [(i, f"text {i}", f"l{i % 250 if i < 2000 else 0}") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    taken = langid.training_sample(docs, 800, "text", "lang", "doc_id").groupBy("lang").count().collect()
+    assert len(taken) == 250 and {r["count"] for r in taken} == {langid.LEAST_TEXTS}

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from bookahead.llm import suffix_dedup
 
@@ -62,9 +63,10 @@ def test_null_ids_repeated_ids_and_empty_table(spark):
 def test_text_is_cut_and_other_columns_stay(spark):
     passage = "é" * 100
     docs = spark.createDataFrame([(1, "one " + passage, 5), (2, passage + " two", None), (3, None, 1)], "doc_id long, text string, _spans int")
-    got = suffix_dedup.drop_repeated_passages(docs.withColumnRenamed("_spans", "key"), LENGTH)
-    assert got.columns == ["doc_id", "text", "key"]
-    assert {r.doc_id: (r.text, r.key) for r in got.collect()} == {1: ("one ", 5), 2: (" two", None), 3: (None, 1)}
+    docs = docs.withColumns({"_row": F.col("_spans") + 1, "key": F.col("_spans") + 2})
+    got = suffix_dedup.drop_repeated_passages(docs, LENGTH)
+    assert got.columns == docs.columns
+    assert {tuple(r) for r in got.collect()} == {(1, "one ", 5, 6, 7), (2, " two", None, None, None), (3, None, 1, 2, 3)}
 
 
 def test_passages_are_measured_in_words(spark):
