@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookahead.llm import bpe, minhash, mixing, quality, suffix_dedup
-from bookahead.llm.frames import table
+from bookahead.llm.frames import free_name, table
 from bookahead.llm.queries import GOOD_FROM, tokenizer_file
 from bookahead.plans.workspace import shared_dir
 
@@ -23,7 +23,8 @@ PASSAGE_WORDS = 51
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     model = quality.fit_quality(docs, table(spark, root, "labels"))
-    return quality.with_quality(docs, model, score_col="_score").where(F.col("_score") >= GOOD_FROM).drop("_score")
+    score = free_name(docs, "_score")
+    return quality.with_quality(docs, model, score_col=score).where(F.col(score) >= GOOD_FROM).drop(score)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
