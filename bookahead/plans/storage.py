@@ -67,8 +67,7 @@ def export_history_jdbc(spark: SparkSession, root: str, url: str | None = None,
     target = work_dir(spark, root, "exported_history")
     write_table(_history(spark, root).select(*HISTORY_COLUMNS), target)
     export_history(read_stored(spark, target, HISTORY_COLUMNS), url, options=options)
-    return jdbc.jdbc_read(spark, url, "leadtime_history", options=options).select(
-*HISTORY_COLUMNS)
+    return jdbc.jdbc_read(spark, url, "leadtime_history", options=options, split_by="listing_id").select(*HISTORY_COLUMNS)
 
 
 EXPORT_HISTORY_JDBC_SQL = f"WITH {LEAD_HISTORY} SELECT * FROM history"
@@ -78,10 +77,12 @@ def export_listing_locations_jdbc(spark: SparkSession, root: str, url: str | Non
                                   options: dict[str, str] | None = None) -> DataFrame:
     """Write the newest coordinates to database table ``listing`` in one bulk write."""
     url, options = (url, options) if url else (embedded_url(), EMBEDDED_DRIVER)
-    rows = locations_of(spark, root).select("city_id", "listing_id", "longitude", "latitude")
-    jdbc.jdbc_append(rows, url, "listing", options)
-    return jdbc.jdbc_read(spark, url, "listing", options=options).select(
-"city_id", "listing_id", "longitude", "latitude")
+    columns = ["city_id", "listing_id", "longitude", "latitude"]
+    # stored first: the few connections of the export then only read it
+    target = work_dir(spark, root, "exported_listing")
+    write_table(locations_of(spark, root).select(*columns), target)
+    jdbc.jdbc_append(read_stored(spark, target, columns), url, "listing", options)
+    return jdbc.jdbc_read(spark, url, "listing", options=options, split_by="listing_id").select(*columns)
 
 
 EXPORT_LISTING_LOCATIONS_JDBC_SQL = (

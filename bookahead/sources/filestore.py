@@ -2,15 +2,20 @@
 
 Executors publish snapshot files into the store with write-then-rename, so a
 reader never sees a partial file, and they never replace a file that is
-already there.
+already there.  On a local disk two writers of one name can't both succeed; on
+other file systems ``rename_new`` gives the same promise as far as Hadoop does.
 """
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 
+import numpy as np
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs as pafs
+from pyspark.sql import SparkSession
 
 
 def arrow_uri(root: str) -> str:
@@ -54,6 +59,15 @@ def publish(fs: pafs.FileSystem, folder: str, name: str, chunks) -> bool:
         with fs.open_output_stream(tmp) as out:
             for c in chunks:
                 out.write(c)
+        if isinstance(fs, pafs.LocalFileSystem):
+            # unlike a move, a new link to the file never replaces another one
+            try:
+                os.link(tmp, target)
+            except FileExistsError:
+                return False
+            finally:
+                fs.delete_file(tmp)
+            return True
         if exists(fs, target):
             fs.delete_file(tmp)
             return False
@@ -65,6 +79,23 @@ def publish(fs: pafs.FileSystem, folder: str, name: str, chunks) -> bool:
         raise
 
 
+def rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file unless ``target`` exists; True if renamed.
+
+    HDFS decides this in one step.  An object store does so only as far as its connector can.
+    """
+    jvm, sc = spark.sparkContext._jvm, spark.sparkContext
+    path = jvm.org.apache.hadoop.fs.Path
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(path(target).toUri(), sc._jsc.hadoopConfiguration())
+    try:
+        files.rename(path(source), path(target), sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+        return True
+    except Py4JJavaError as e:
+        if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
+            return False
+        raise
+
+
 def read_first_line(fs: pafs.FileSystem, path: str) -> str:
     """The first line of a UTF-8 text file, without its line break (read in chunks up to it)."""
     with fs.open_input_stream(path) as f:
@@ -77,6 +108,19 @@ def read_first_line(fs: pafs.FileSystem, path: str) -> str:
     return buf.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig")
 
 
+def has_quoted_break(fs: pafs.FileSystem, path: str) -> bool:
+    """Whether some quoted field of a CSV file holds a line break, so that the file can't be split at lines."""
+    quotes = 0
+    with fs.open_input_stream(path) as f:
+        while chunk := f.read(1 << 20):
+            data = np.frombuffer(chunk, np.uint8)
+            inside = (np.cumsum(data == ord('"')) + quotes) % 2 == 1
+            if (inside & ((data == 10) | (data == 13))).any():
+                return True
+            quotes += np.count_nonzero(data == ord('"'))
+    return False
+
+
 def remove_if_empty(fs: pafs.FileSystem, path: str) -> None:
     """Remove a folder this run made once it holds nothing."""
     if exists(fs, path) and not fs.get_file_info(pafs.FileSelector(path)):

@@ -17,7 +17,7 @@ from bookahead.plans.storage import (
     merge_history,
     refresh_cities,
 )
-from bookahead.sources import clustered, jdbc
+from bookahead.sources import clustered, filestore, jdbc
 
 
 def history(spark, folder):
@@ -158,3 +158,40 @@ def test_many_merges_compact_and_keep_minimum(spark, scratch):
     assert len(deltas) <= 8
     got = {(r.listing_id, r.date): r.lead_time for r in table.read().collect()}
     assert got == {(1, dt2.date(2019, 1, 1)): 29, (1, dt2.date(2019, 1, 2)): 20}
+
+
+def test_of_two_simultaneous_commits_one_fails(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    table = history_table(spark, f"{scratch}/race")
+
+    def commit(writer: int) -> bool:
+        try:
+            table._commit(1, [{"city": "x", "bucket": writer, "dir": "d", "kind": "base"}])
+            return True
+        except RuntimeError:
+            return False
+
+    with ThreadPoolExecutor(16) as pool:
+        won = [w for w, done in enumerate(pool.map(commit, range(64))) if done]
+    assert len(won) == 1 and [e["bucket"] for e in table.entries()] == won
+
+
+def test_renaming_never_replaces_a_file(spark, scratch):
+    fs, folder = filestore.filesystem(f"{scratch}/rename")
+    for name in ("a", "b"):
+        assert filestore.publish(fs, folder, name, [name.encode()])
+    assert filestore.rename_new(spark, f"file:{folder}/a", f"file:{folder}/c")
+    assert not filestore.rename_new(spark, f"file:{folder}/b", f"file:{folder}/c")
+    assert filestore.read_first_line(fs, f"{folder}/c") == "a"
+
+
+def test_tables_are_read_back_in_ranges(spark):
+    url = embedded_url()
+    rows = spark.createDataFrame([(i, "x") for i in range(1000)] + [(None, "y")], "id long, name string")
+    jdbc.jdbc_append(rows, url, "numbers", EMBEDDED_DRIVER)
+    got = jdbc.jdbc_read(spark, url, "numbers", options=EMBEDDED_DRIVER, split_by="id", tasks=8)
+    assert got.rdd.getNumPartitions() == 8
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, rows.collect()))
+    jdbc.jdbc_append(rows.where("id < 0"), url, "nothing", EMBEDDED_DRIVER)
+    assert jdbc.jdbc_read(spark, url, "nothing", options=EMBEDDED_DRIVER, split_by="id").count() == 0
