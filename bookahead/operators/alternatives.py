@@ -5,36 +5,19 @@ wanted listing, then within twice the distance, and so on.  A search ends once
 enough open listings lie inside its ring, because nothing outside can be nearer.
 Each ring's map cells are as wide as the ring, so a search meets the listings of
 a few cells, never all of a city.
-
-Cells are laid out by latitude band.  A band's cells are wide enough for the ring
-at the band's own latitude, and they close around the date line.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookahead.functions.geo import EARTH_RADIUS_KM, haversine_km
+from bookahead.functions.geo import cells_around, haversine_km, map_cell, reach_degrees
 
 START_KM = 0.5
 NIGHT = ["city", "date"]
 
 
-def _band(lat: Column, degrees: float) -> Column:
-    return F.floor(lat / degrees)
-
-
-def _cell(band: Column, lon: Column, degrees: float, step: int = 0) -> Column:
-    """The cell of ``lon`` in a latitude band, or the one ``step`` cells beside it."""
-    farthest = F.greatest(F.abs(band - 1), F.abs(band + 2)) * degrees
-    # points in reach are at most pi / 2 times the ring's radius apart in longitude, scaled by the latitude
-    cells = F.greatest(F.lit(1), F.floor(F.cos(F.radians(F.least(farthest, F.lit(90.0)))) * 360 / (degrees * math.pi / 2)))
-    return F.pmod(F.floor((lon + 180) * cells / 360) + step, cells)
-
-
 def nearest_open(wanted: DataFrame, offers: DataFrame, k: int = 3, start_km: float = START_KM) -> DataFrame:
     """The ``k`` nearest ``offers(city, date, alternative_id, lat, lon, ...)`` of the same city and date for each row of
     ``wanted(city, date, listing_id, lat, lon)``.
@@ -60,11 +43,10 @@ def nearest_open(wanted: DataFrame, offers: DataFrame, k: int = 3, start_km: flo
     left, radius = asked.where(F.col("offers") > k + 1), start_km
     searching = left.count()
     while searching:
-        degrees = min(180.0, math.degrees(radius / EARTH_RADIUS_KM))
-        cells = there.withColumn("band", _band(F.col("lat"), degrees)).withColumn("cell", _cell(F.col("band"), F.col("lon"), degrees))
-        rings = left.withColumn("band", F.explode(F.sequence(_band(F.col("at_lat"), degrees) - 1, _band(F.col("at_lat"), degrees) + 1))).withColumn(
-            "cell", F.explode(F.array_distinct(F.array(*(_cell(F.col("band"), F.col("at_lon"), degrees, step) for step in (-1, 0, 1))))))
-        inside = rings.join(cells, [*NIGHT, "band", "cell"]).withColumn("km", km).where(F.col("km") <= radius)
+        degrees = reach_degrees(radius)
+        cells = there.withColumn("cell", map_cell(F.col("lat"), F.col("lon"), degrees))
+        rings = left.withColumn("cell", F.explode(cells_around(F.col("at_lat"), F.col("at_lon"), degrees)))
+        inside = rings.join(cells, [*NIGHT, "cell"]).withColumn("km", km).where(F.col("km") <= radius)
         hits = ranked(inside).checkpoint()
         done = hits.where(F.col("rank") == k).select(*NIGHT, "listing_id")
         found = found.unionByName(hits.join(done, [*NIGHT, "listing_id"], "left_semi"))

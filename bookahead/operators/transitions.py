@@ -238,6 +238,16 @@ def listing_lifespans(calendar: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_contradictions(calendar: DataFrame) -> DataFrame:
+    """Per snapshot the nights whose nearest states before and after agree, and how many of them it shows otherwise."""
+    through = Window.partitionBy(*DATE_KEY).orderBy("scrape_date")
+    sides = snapshot_states(calendar).select(
+        "city", "scrape_date", "is_open", F.lag("is_open").over(through).alias("earlier"), F.lead("is_open").over(through).alias("later"))
+    agree = F.col("earlier") == F.col("later")
+    return sides.groupBy("city", "scrape_date").agg(
+        F.count_if(agree).alias("compared"), F.count_if(agree & (F.col("is_open") != F.col("earlier"))).alias("contradicted"))
+
+
 def approx_distinct_listings(calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct listings per snapshot, beside the exact count."""
     return calendar.groupBy("city", "scrape_date").agg(
@@ -249,5 +259,5 @@ def approx_distinct_listings(calendar: DataFrame, rsd: float = 0.01) -> DataFram
 __all__ = [
     "approx_distinct_listings", "booking_events", "calendar_completeness", "calendar_price_changes",
     "city_snapshots_from", "latest_calendar_state", "listing_churn", "listing_lifespans",
-    "occupancy_by_snapshot", "price_by_lead_band", "reopened_dates", "snapshot_states",
+    "occupancy_by_snapshot", "price_by_lead_band", "reopened_dates", "snapshot_contradictions", "snapshot_states",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookahead.operators import calendar as cal
-from bookahead.operators import demand
+from bookahead.operators import demand, occupancy
 from bookahead.operators import snapshots as snap
 from bookahead.operators import summaries as summ
 from bookahead.operators import transitions as tr
@@ -378,3 +378,22 @@ prior AS (SELECT a.city, a.scrape_date, b.scrape_date AS prior_scrape FROM snaps
 SELECT s.city, s.scrape_date, s.date, s.listings, s.closed_share, p.prior_scrape, b.closed_share AS prior_closed_share
 FROM shares s LEFT JOIN prior p USING (city, scrape_date)
 LEFT JOIN shares b ON b.city = s.city AND b.scrape_date = p.prior_scrape AND b.date = s.date - 364"""
+
+
+def occupancy_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """When each city's occupancy shifted, as periods of steady occupancy."""
+    return occupancy.occupancy_breaks(occupancy.occupancy_series(tr.occupancy_by_snapshot(_calendar(spark, root))))
+
+
+def snapshot_contradictions(spark: SparkSession, root: str) -> DataFrame:
+    """How often each calendar snapshot contradicts those before and after it, to find faulty files worth withdrawing."""
+    return tr.snapshot_contradictions(_calendar(spark, root))
+
+
+SNAPSHOT_CONTRADICTIONS_SQL = f"""WITH {NORMALIZED_CALENDAR},
+states AS (SELECT city, listing_id, date, scrape_date, bool_or(coalesce(available = 't', false)) AS is_open FROM normalized_calendar GROUP BY ALL),
+sides AS (SELECT *, lag(is_open) OVER w AS earlier, lead(is_open) OVER w AS later FROM states
+          WINDOW w AS (PARTITION BY city, listing_id, date ORDER BY scrape_date))
+SELECT city, scrape_date, count(*) FILTER (WHERE earlier = later) AS compared,
+       count(*) FILTER (WHERE earlier = later AND is_open <> earlier) AS contradicted
+FROM sides GROUP BY ALL"""
