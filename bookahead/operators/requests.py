@@ -100,6 +100,22 @@ def answer_requests(requests: DataFrame, history: DataFrame, offset_days: int =
     )
 
 
+def requests_then_booked(requests: DataFrame, states: DataFrame) -> DataFrame:
+    """Per request and city, whether the night was open when the user asked and taken afterwards.
+
+    ``open_scrape`` is the newest snapshot up to the day of the request, if it
+    shows the night open; ``closed_scrape`` the first one after that day and up to
+    the stay that shows it taken.  Either is null otherwise.
+    """
+    asked = requests.select("request_id", "listing_id", "travel_date", F.to_date("requested_at").alias("asked"))
+    seen = asked.join(states.withColumnRenamed("date", "travel_date"), ["listing_id", "travel_date"])
+    before = F.max(F.when(F.col("scrape_date") <= F.col("asked"), F.struct("scrape_date", "is_open")))
+    after = F.min(F.when((F.col("scrape_date") > F.col("asked")) & (F.col("scrape_date") <= F.col("travel_date")) & ~F.col("is_open"), F.col("scrape_date")))
+    found = seen.groupBy("request_id", "city", "listing_id", "travel_date").agg(before.alias("before"), after.alias("closed_scrape"))
+    return found.select(
+        "request_id", "city", "listing_id", "travel_date", F.when(F.col("before.is_open"), F.col("before.scrape_date")).alias("open_scrape"), "closed_scrape")
+
+
 def parse_answer_responses(answers: DataFrame) -> DataFrame:
     """Read response strings back into lead, average and advice kind."""
     lead, avg = parse_response("response")

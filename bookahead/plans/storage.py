@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from bookahead.operators import calendar as cal
 from bookahead.plans.locations import BUILD_LISTING_LOCATIONS_SQL, locations_of
 from bookahead.plans.sql_views import LEAD_HISTORY, NORMALIZED_CALENDAR
 from bookahead.plans.workspace import work_dir
-from bookahead.sources import clustered, jdbc, tables
+from bookahead.sources import clustered, grid, jdbc, tables
 from bookahead.sources.parquet_store import has_table, read_stored, write_table
 from bookahead.sources.versioned_table import VersionedTable, bucket_of
 
@@ -27,6 +28,7 @@ EMBEDDED_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 CUTOFF = dt.datetime(2019, 1, 1)
 REFRESH_CITIES = ("valdoria", "são telmar")
 LOOKUP_LISTING = 2140000000
+LOOKUP_DATE = dt.date(2019, 7, 6)
 # scrape dates of the calendar files that the provider recalled
 WITHDRAWN = (dt.date(2018, 3, 1), dt.date(2018, 5, 31))
 
@@ -114,6 +116,21 @@ def lookup_listing_history(spark: SparkSession, root: str, listing_id: int = LOO
 LOOKUP_LISTING_HISTORY_SQL = f"WITH {LEAD_HISTORY} SELECT * FROM history WHERE listing_id = {LOOKUP_LISTING}"
 
 
+def history_by_listing_and_date(spark: SparkSession, root: str, listing_id: int = LOOKUP_LISTING, date: dt.date = LOOKUP_DATE) -> DataFrame:
+    """Store the history for lookups by listing, by stay date or by both, and return what these three find."""
+    target = work_dir(spark, root, "history_grid")
+    grid.write_grid(_history(spark, root).select(*HISTORY_COLUMNS), target, ["listing_id", "date"])
+    wanted = {"listing": {"listing_id": listing_id}, "date": {"date": date}, "both": {"listing_id": listing_id, "date": date}}
+    found = [grid.lookup_grid(spark, target, **values).select(F.lit(name).alias("lookup"), *HISTORY_COLUMNS) for name, values in wanted.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
+HISTORY_BY_LISTING_AND_DATE_SQL = f"""WITH {LEAD_HISTORY}
+SELECT 'listing' AS lookup, * FROM history WHERE listing_id = {LOOKUP_LISTING}
+UNION ALL SELECT 'date', * FROM history WHERE date = DATE '{LOOKUP_DATE}'
+UNION ALL SELECT 'both', * FROM history WHERE listing_id = {LOOKUP_LISTING} AND date = DATE '{LOOKUP_DATE}'"""
+
+
 # ---- merges into the served history ---------------------------------------
 
 def _rows_before(spark, root, cutoff):

@@ -195,3 +195,24 @@ def test_tables_are_read_back_in_ranges(spark):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, rows.collect()))
     jdbc.jdbc_append(rows.where("id < 0"), url, "nothing", EMBEDDED_DRIVER)
     assert jdbc.jdbc_read(spark, url, "nothing", options=EMBEDDED_DRIVER, split_by="id").count() == 0
+
+
+def test_lookups_by_either_key_open_few_files(spark, scratch):
+    import glob
+
+    from bookahead.sources import grid
+
+    path = f"{scratch}/grid"
+    rows = spark.range(40_000).selectExpr("id % 200 * 7 AS listing_id", "date_add(date'2019-01-01', cast(id div 200 as int)) AS date", "id AS lead_time")
+    grid.write_grid(rows, path, ["listing_id", "date"])
+    everything = len(glob.glob(f"{path}/run-*/data/**/*.parquet", recursive=True))
+    day = dt.date(2019, 3, 1)
+    for values, share, n in (({"listing_id": 70}, 8, 200), ({"date": day}, 8, 200), ({"listing_id": 70, "date": day}, 64, 1)):
+        got = grid.lookup_grid(spark, path, **values)
+        assert got.columns == rows.columns and got.count() == n
+        scan = got._jdf.queryExecution().executedPlan().collectLeaves().head()
+        files = scan.metrics().get("numFiles").get()
+        got._jdf.queryExecution().toRdd().count()
+        assert 0 < files.value() <= everything // share + 1
+    grid.write_grid(rows.limit(0), path, ["listing_id", "date"])
+    assert grid.lookup_grid(spark, path, listing_id=70).collect() == []
