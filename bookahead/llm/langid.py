@@ -185,8 +185,9 @@ def training_sample(docs: DataFrame, sample_rows: int, text_col: str, lang_col:
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1 << 30)).alias("order"))
     count = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     each = max(LEAST_TEXTS, sample_rows // max(1, count.count()))
-    # a little more than needed passes the hash test, so that no language is ranked whole
-    likely = known.join(count, "lang").where(F.col("order") * F.col("n") < (1 << 30) * (each * 1.3 + 20))
+    # a little more than needed passes the hash test, before any text is moved, so that no language is ranked whole;
+    # the counts have one row a language, far less than the model, which is broadcast too
+    likely = known.join(F.broadcast(count), "lang").where(F.col("order") * F.col("n") < (1 << 30) * (each * 1.3 + 20))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
     return likely.withColumn("nth", nth).where(F.col("nth") <= each).orderBy("order", "text").select("text", "lang")
 
