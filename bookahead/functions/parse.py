@@ -43,6 +43,12 @@ def parse_listing_id(text: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
+def parse_nights(text: Column | str) -> Column:
+    """A number of nights from 1 up, blanks trimmed; NULL if the text is not one."""
+    n = parse_listing_id(text)
+    return F.when(n >= 1, n)
+
+
 def parse_price(text: Column | str) -> Column:
     """Nightly price text such as ``$1,250.00`` as ``decimal(12,2)``; NULL if unreadable."""
     cleaned = F.translate(_col(text), "$,", "")

@@ -64,15 +64,15 @@ def _counted_rows(tagged: DataFrame, extra: list[F.Column]) -> DataFrame:
     return tagged.select(F.inline(F.when(counted_rows_condition(), F.array(row))))
 
 
-def normalize_calendar(raw: DataFrame, key_col: str = "snapshot_key") -> DataFrame:
+def normalize_calendar(raw: DataFrame, key_col: str = "snapshot_key", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed calendar rows tagged with their file's city and scrape date.
 
     Rows whose key has no scrape date, or whose listing id or stay date do not
     parse, are left out (see :func:`calendar_rejects`); repeats are kept and
-    ``available`` is carried unchanged.
+    ``available`` and the raw columns named in ``keep`` are carried unchanged.
     """
-    tagged = tag_calendar(raw.select(key_col, "listing_id", "date", "available"), key_col)
-    return _counted_rows(tagged, [])
+    tagged = tag_calendar(raw.select(key_col, "listing_id", "date", "available", *keep), key_col)
+    return _counted_rows(tagged, [F.col(c) for c in keep])
 
 
 def normalize_calendar_priced(raw: DataFrame, key_col: str = "snapshot_key") -> DataFrame:

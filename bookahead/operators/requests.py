@@ -15,13 +15,13 @@ large share of the requests is split by adaptive skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookahead.functions.advice import booking_status, format_response, parse_response, truncate_average
 from bookahead.functions.parse import month_of_year, parse_ymd, prior_year_date
 from bookahead.functions.urls import is_listing_page, listing_id_from_url, url_host, url_path
-from bookahead.operators.calendar import usable_lead_times
+from bookahead.operators.calendar import CLOSED, HISTORY_KEY, USABLE_CUTOFF, lead_time_expr, usable_lead_times
 
 SITE_HOST = "www.stayhub.example"
 LISTING_PREFIX = "/rooms/"
@@ -100,6 +100,67 @@ def answer_requests(requests: DataFrame, history: DataFrame, offset_days: int =
     )
 
 
+def answers_as_of_request(requests: DataFrame, calendar: DataFrame, offset_days: int = PRIOR_YEAR_DAYS) -> DataFrame:
+    """What each request was answered from the files that had landed by then, and whether today's answer differs.
+
+    ``calendar`` carries ``loaded_at``.  A night's lead only falls as files land,
+    so the history of all times is kept as the steps by which leads fell: per
+    listing and night for the lookup, and per listing and month as changes of
+    the average's sum and count.  A request meets one row of each, whose list
+    has at most one entry for each landing, and adds up the entries of its time.
+    """
+    req = requests.select(
+        "request_id", "listing_id", "requested_at", prior_year_date("travel_date", offset_days).alias("looked_date"),
+        month_of_year("travel_date").alias("month"))
+    wanted = req.where(F.col("listing_id").isNotNull()).select("listing_id").distinct()
+    landed = calendar.join(wanted, "listing_id", "left_semi").groupBy(*HISTORY_KEY, "loaded_at").agg(F.min(lead_time_expr()).alias("lead"))
+    so_far = Window.partitionBy(*HISTORY_KEY).orderBy(F.asc_nulls_last("loaded_at"))
+    falls = landed.select(*HISTORY_KEY, "loaded_at", F.min("lead").over(so_far).alias("lead")).select(
+        "*", F.lag("lead").over(so_far).alias("was")).where("was is null or lead < was")
+
+    lookup = falls.groupBy("listing_id", F.col("date").alias("looked_date")).agg(F.collect_list(F.struct("loaded_at", "lead")).alias("leads"))
+    usable = lambda c: F.when((F.col(c) != CLOSED) & (F.col(c) < USABLE_CUTOFF), F.col(c))
+    change = lambda f: (f(usable("lead")) - f(usable("was"))).cast("long")
+    monthly = falls.groupBy("listing_id", month_of_year("date").alias("month"), "loaded_at").agg(
+        F.sum(change(lambda c: F.coalesce(c, F.lit(0)))).alias("days"), F.sum(change(lambda c: c.isNotNull().cast("int"))).alias("nights"),
+    ).groupBy("listing_id", "month").agg(F.collect_list(F.struct("loaded_at", "days", "nights")).alias("months"))
+
+    def answer(known) -> tuple[Column, Column]:
+        months = known("months")
+        total = lambda name: F.aggregate(F.transform(months, lambda s: s[name]), F.lit(0).cast("long"), lambda a, b: a + b)
+        lead = F.array_min(F.transform(known("leads"), lambda s: s["lead"]))
+        return lead, F.when(lead.isNotNull(), truncate_average(F.try_divide(total("days"), total("nights"))))
+
+    lead, average = answer(lambda steps: F.filter(steps, lambda s: s["loaded_at"] <= F.col("requested_at")))
+    lead_today, average_today = answer(F.col)
+    joined = req.join(lookup, ["listing_id", "looked_date"], "left").join(monthly, ["listing_id", "month"], "left")
+    return joined.select(
+        "request_id", lead.alias("lead_time"), average.alias("month_avg"), booking_status(lead).alias("status"),
+        # the status follows from the lead
+        (~(lead.eqNullSafe(lead_today) & average.eqNullSafe(average_today))).alias("changed"))
+
+
+def counted_snapshots(landings: DataFrame) -> DataFrame:
+    """Snapshots ``(city, scrape_date, landed)`` without those that a later one of their city had overtaken when they landed."""
+    by_then = Window.partitionBy("city").orderBy("landed")
+    return landings.select("*", F.max("scrape_date").over(by_then).alias("newest")).where("scrape_date = newest").drop("newest")
+
+
+def reopening_alerts(requests: DataFrame, states: DataFrame, landings: DataFrame) -> DataFrame:
+    """A row each time a requested night reopens between the request and the travel date.
+
+    ``states`` are nights by snapshot, ``landings`` the snapshots that count
+    with the time each landed, which is when users can be told.
+    """
+    through = Window.partitionBy(*HISTORY_KEY).orderBy("scrape_date")
+    steps = states.join(landings, ["city", "scrape_date"]).select(
+        "city", "listing_id", F.col("date").alias("travel_date"), F.col("landed").alias("reopened_at"),
+        (F.col("is_open") & ~F.lag("is_open").over(through)).alias("reopened")).where("reopened")
+    return requests.join(steps, ["listing_id", "travel_date"]).where(
+        (F.col("reopened_at") > F.col("requested_at")) & (F.col("reopened_at") < F.col("travel_date").cast("timestamp_ntz"))
+    ).select("request_id", "city", "listing_id", "travel_date", "reopened_at")
+
+
 def requests_then_booked(requests: DataFrame, states: DataFrame) -> DataFrame:
     """Per request and city, whether the night was open when the user asked and taken afterwards.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookahead.functions.bands import lead_band
+from bookahead.functions.parse import parse_nights
 from bookahead.operators.calendar import CLOSED, lead_time_expr
 
 DATE_KEY = ["city", "listing_id", "date"]
@@ -248,6 +249,34 @@ def snapshot_contradictions(calendar: DataFrame) -> DataFrame:
         F.count_if(agree).alias("compared"), F.count_if(agree & (F.col("is_open") != F.col("earlier"))).alias("contradicted"))
 
 
+# longer than any gap in a calendar; keeps sums of days and stays within 64 bits
+_ENDLESS = 10**9
+
+
+def unbookable_open_nights(calendar: DataFrame) -> DataFrame:
+    """Open nights that no permitted stay includes, with each night's own minimum stay.
+
+    ``calendar`` carries the raw ``minimum_nights``.  A stay is permitted when all
+    its nights are open and it is as long as its first night asks.  A night is
+    out of reach when every stay that starts at it or before it, in the same
+    stretch of open nights, would run past the stretch's end.  A stretch that
+    lasts to the end of the listing's calendar may go on beyond it, so all its nights can be
+    booked.  Windows hold one listing's calendar in one snapshot.
+    """
+    listing = ["city", "scrape_date", "listing_id"]
+    nights = calendar.groupBy(*listing, "date").agg(
+        F.coalesce(F.max(F.col("available") == "t"), F.lit(False)).alias("is_open"),
+        F.coalesce(F.min(parse_nights("minimum_nights")), F.lit(1)).alias("min_stay"),
+    ).select("*", F.unix_date("date").alias("day"))
+    opened = nights.select("*", F.max("day").over(Window.partitionBy(*listing)).alias("last")).where("is_open")
+    # neighbouring days keep the same distance from their rank
+    stretches = opened.select("*", (F.col("day") - F.row_number().over(Window.partitionBy(*listing).orderBy("day"))).alias("stretch"))
+    stretch = Window.partitionBy(*listing, "stretch")
+    earliest_leave = F.min(F.col("day") + F.least("min_stay", F.lit(_ENDLESS))).over(stretch.orderBy("day"))
+    return stretches.select("*", F.max("day").over(stretch).alias("end"), earliest_leave.alias("leave")).where(
+        "end < last and leave > end + 1").select("city", "scrape_date", "listing_id", "date", "min_stay")
+
+
 def approx_distinct_listings(calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct listings per snapshot, beside the exact count."""
     return calendar.groupBy("city", "scrape_date").agg(
@@ -260,4 +289,5 @@ __all__ = [
     "approx_distinct_listings", "booking_events", "calendar_completeness", "calendar_price_changes",
     "city_snapshots_from", "latest_calendar_state", "listing_churn", "listing_lifespans",
     "occupancy_by_snapshot", "price_by_lead_band", "reopened_dates", "snapshot_contradictions", "snapshot_states",
+    "unbookable_open_nights",
 ]

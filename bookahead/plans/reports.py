@@ -15,6 +15,7 @@ from bookahead.plans.sql_views import (
     key_city,
     key_kind,
     key_scrape_date,
+    listing_id,
 )
 from bookahead.sources import tables
 
@@ -397,3 +398,23 @@ sides AS (SELECT *, lag(is_open) OVER w AS earlier, lead(is_open) OVER w AS late
 SELECT city, scrape_date, count(*) FILTER (WHERE earlier = later) AS compared,
        count(*) FILTER (WHERE earlier = later AND is_open <> earlier) AS contradicted
 FROM sides GROUP BY ALL"""
+
+
+def unbookable_open_nights(spark: SparkSession, root: str) -> DataFrame:
+    """Nights shown as open that nobody can book, because the free gap is shorter than the minimum stay."""
+    return tr.unbookable_open_nights(cal.normalize_calendar(tables.calendar_rows(spark, root), keep=("minimum_nights",)))
+
+
+UNBOOKABLE_OPEN_NIGHTS_SQL = f"""WITH {NORMALIZED_CALENDAR},
+nights AS (SELECT city, scrape_date, listing_id, date, bool_or(coalesce(available = 't', false)) AS is_open,
+                  coalesce(min(n) FILTER (WHERE n >= 1), 1) AS min_stay
+           FROM (SELECT *, {listing_id('minimum_nights')} AS n FROM normalized_calendar) GROUP BY ALL),
+-- the first night from each one on that is taken: shown closed, or missing before the calendar's end
+sides AS (SELECT *, max(date) OVER (PARTITION BY city, scrape_date, listing_id) AS last,
+                 lead(date) OVER (PARTITION BY city, scrape_date, listing_id ORDER BY date) AS next FROM nights),
+ends AS (SELECT *, min(CASE WHEN NOT is_open THEN date WHEN next > date + 1 THEN date + 1 END)
+                   OVER (PARTITION BY city, scrape_date, listing_id ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS taken FROM sides)
+SELECT city, scrape_date, listing_id, date, min_stay FROM ends e
+WHERE is_open AND taken IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM ends s WHERE s.city = e.city AND s.scrape_date = e.scrape_date AND s.listing_id = e.listing_id
+  AND s.taken = e.taken AND s.is_open AND s.date <= e.date AND s.min_stay <= s.taken - s.date)"""

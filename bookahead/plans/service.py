@@ -158,3 +158,21 @@ def approx_top_requested_listings(spark: SparkSession, root: str) -> DataFrame:
     return rq.approx_top_requested_listings(_requests(spark, root))
 
 
+def answers_as_of_request(spark: SparkSession, root: str) -> DataFrame:
+    """What each user was really told, from the files that had landed when they asked, and whether it would differ today."""
+    return rq.answers_as_of_request(_requests(spark, root), cal.normalize_calendar(tables.calendar_rows(spark, root), keep=("loaded_at",)))
+
+
+ANSWERS_AS_OF_REQUEST_SQL = f"""WITH {_REQ_AND_HISTORY},
+known AS (SELECT request_id, city, c.date, min(CASE WHEN available = 't' THEN c.date - scrape_date ELSE 999 END) AS lead_time,
+                 any_value(travel_date) AS travel_date
+          FROM req r JOIN normalized_calendar c ON c.listing_id = r.listing_id AND c.loaded_at <= r.requested_at
+               AND (c.date = r.travel_date - 364 OR month(c.date) = month(r.travel_date)) GROUP BY ALL),
+told AS (SELECT request_id, CAST(min(lead_time) FILTER (WHERE date = travel_date - 364) AS INT) AS lead_time,
+                CAST(trunc(avg(lead_time) FILTER (WHERE lead_time < 120 AND month(date) = month(travel_date))) AS INT) AS month_avg
+         FROM known GROUP BY request_id),
+then_ AS (SELECT request_id, t.lead_time, CASE WHEN t.lead_time IS NOT NULL THEN t.month_avg END AS month_avg,
+                 CASE WHEN t.lead_time IS NULL THEN 'no_history' WHEN t.lead_time = 999 THEN 'closed' ELSE 'ok' END AS status
+          FROM req LEFT JOIN told t USING (request_id))
+SELECT t.*, (t.lead_time, t.month_avg, t.status) IS DISTINCT FROM (f.lead_time, f.month_avg, f.status) AS changed
+FROM then_ t JOIN final f USING (request_id)"""

@@ -48,7 +48,7 @@ def key_kind(k: str) -> str:
 
 TAGGED_CALENDAR = f"""
 tagged_calendar AS (
-  SELECT snapshot_key, listing_id AS listing_id_text, date AS date_text, available, price AS price_text, loaded_at,
+  SELECT snapshot_key, listing_id AS listing_id_text, date AS date_text, available, price AS price_text, minimum_nights, loaded_at,
          {key_city('snapshot_key')} AS city,
          {key_scrape_date('snapshot_key')} AS scrape_date,
          {listing_id('listing_id')} AS listing_id,
@@ -59,7 +59,7 @@ tagged_calendar AS (
 
 NORMALIZED_CALENDAR = f"""{TAGGED_CALENDAR},
 normalized_calendar AS (
-  SELECT city, scrape_date, listing_id, date, available, price, loaded_at
+  SELECT city, scrape_date, listing_id, date, available, price, minimum_nights, loaded_at
   FROM tagged_calendar
   WHERE scrape_date IS NOT NULL AND listing_id IS NOT NULL AND date IS NOT NULL
 )"""
