@@ -2,11 +2,14 @@
 
 Vectors become binary codes: their main directions are turned by a rotation
 learned to lose as little as possible when only signs are kept, which also
-balances the bits.  A code is cut into ``TABLES`` parts, each looked up in a
-table of its own with every change of one bit.  Two codes that differ in fewer
-than ``2 * TABLES`` bits are certain to meet in one of the tables, and more
-distant ones often do.  Codes that meet and are close enough are compared
-by the cosine of the original vectors.
+balances the bits.  Codes are cut into parts, each looked up in a table of its
+own with every change of a bit or more.  Codes that meet and are close enough
+are compared by the cosine of the original vectors.
+
+The more vectors a label has, the longer the parts, so that a vector meets about
+as many others by chance in a large table as in a small one.  Longer parts agree less often,
+which more tables make up for; their parts come from further rotations, each
+learned from another start.
 
 Codes are made of what sets a vector apart from the mean.  The smaller that is,
 the wider the angle between two near duplicates as seen from the mean, so such
@@ -21,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pandas as pd
@@ -33,8 +36,9 @@ from bookahead.llm.frames import stored
 from bookahead.llm.vectors import comparable, usual_length
 
 BITS = 64
-TABLES = 6
 SAMPLE_ROWS = 20_000
+# longest part of a code
+MAX_WIDTH = 32
 # most bits changed in a part, and the share of links at the threshold that may miss each other in all tables
 MAX_CHANGES = 3
 MISSED = 0.005
@@ -74,22 +78,53 @@ def codes(vectors: np.ndarray, rotation: Rotation) -> np.ndarray:
     return (on.astype(np.uint64) << np.arange(rotation.bits, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
-def part_bounds(bits: int) -> list[tuple[int, int]]:
-    return [(bits * i // TABLES, bits * (i + 1) // TABLES) for i in range(TABLES)]
+def _keys(width: int, changes: int) -> int:
+    """How many parts differ from a given one in at most ``changes`` bits."""
+    return sum(comb(width, k) for k in range(changes + 1))
+
+
+def _meet(width: int, changes: int, share):
+    """Chance that two parts differ in at most ``changes`` bits when each bit differs with chance ``share``."""
+    return sum(comb(width, k) * share**k * (1 - share) ** (width - k) for k in range(changes + 1))
+
+
+def choose_tables(vectors: int, share: float, bits: int) -> tuple[int, int]:
+    """Bits of a part and number of tables with which a vector looks up and meets the fewest rows.
+
+    ``vectors`` is the size of the largest label, ``share`` the part of all bits in which a link's codes differ.
+    """
+    def plan(width: int, changes: int) -> tuple[float, int, int]:
+        missed = max(1 - _meet(width, changes, share), 1e-12)
+        tables = max(1, ceil(log(MISSED) / log(min(missed, 1 - 1e-12))))
+        return tables * _keys(width, changes) * (1 + vectors / 2**width), width, tables
 
+    widths = range(min(2, bits), min(bits, MAX_WIDTH) + 1)
+    return min(plan(w, c) for w in widths for c in range(1, MAX_CHANGES + 1) if c < max(w, 2))[1:]
 
-def search_range(vectors: np.ndarray, rotation: Rotation, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector the bits to change in a part (0: compare with all) and the most bits in which a link's codes differ."""
+
+def parts(vectors: np.ndarray, rotations: list[Rotation], width: int, tables: int) -> np.ndarray:
+    """``tables`` parts of ``width`` bits for every vector, as many from each rotation as it has bits for."""
+    each = rotations[0].bits // width
+    mask = np.uint64((1 << width) - 1)
+    found = [codes(vectors, r).view(np.uint64) >> np.uint64(i * width) & mask for r in rotations for i in range(each)]
+    return np.stack(found[:tables], axis=1).view(np.int64)
+
+
+def differing_share(vectors: np.ndarray, rotation: Rotation, threshold: float) -> np.ndarray:
+    """For each vector the share of bits in which its code and that of a vector at the threshold differ."""
     apart = np.linalg.norm(_unit(vectors) - rotation.centre, axis=1)
     # two unit vectors at the threshold are this far from each other, wherever they are seen from
     distance = np.sqrt(2 * (1 - np.clip(threshold, -1, 1)))
-    share = 2 * np.arcsin(np.minimum(1, distance / 2 / np.maximum(apart, 1e-12))) / np.pi
-    changes = np.zeros(len(vectors), np.int32)
-    for n in range(MAX_CHANGES, 0, -1):
-        met = lambda w: sum(comb(w, k) * share**k * (1 - share) ** (w - k) for k in range(n + 1))
-        changes[np.prod([1 - met(b - a) for a, b in part_bounds(rotation.bits) if b > a], axis=0) <= MISSED] = n
+    return 2 * np.arcsin(np.minimum(1, distance / 2 / np.maximum(apart, 1e-12))) / np.pi
+
+
+def search_range(share: np.ndarray, bits: int, width: int, tables: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector the bits to change in a part (-1: compare with all) and the most bits in which a link's codes differ."""
+    changes = np.full(len(share), -1, np.int32)
+    for n in range(min(MAX_CHANGES, width), -1, -1):
+        changes[(1 - _meet(width, n, share)) ** tables <= MISSED] = n
     # the bits that differ on average, and four standard deviations more
-    return changes, np.ceil(rotation.bits * share + 4 * np.sqrt(rotation.bits * share * (1 - share)) + 1).astype(np.int32)
+    return changes, np.ceil(bits * share + 4 * np.sqrt(bits * share * (1 - share)) + 1).astype(np.int32)
 
 
 def _cosine(a: str, b: str) -> Column:
@@ -124,32 +159,30 @@ def near_duplicate_vectors(
     sample = once.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("vector").collect()
     if not sample:
         return slim.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    rotation = learn_rotation(np.array([r[0] for r in sample], np.float64))
-
-    @F.pandas_udf("code long, changes int, reach int")
+    known = np.array([r[0] for r in sample], np.float64)
+    first = learn_rotation(known)
+    largest = once.groupBy("label").count().agg(F.max("count")).first()[0]
+    # nineteen vectors in twenty are as far from the mean as this asks, the others change more bits
+    width, tables = choose_tables(largest, float(np.quantile(differing_share(known, first, threshold), 0.95)), first.bits)
+    rotations = [first] + [learn_rotation(known, seed=3 + i) for i in range(1, ceil(tables / (first.bits // width)))]
+
+    @F.pandas_udf("code long, parts array<long>, changes int, reach int")
     def code(v: pd.Series) -> pd.DataFrame:
         x = np.stack(v.to_numpy()).astype(np.float64) if len(v) else np.ones((0, length))
-        changes, reach = search_range(x, rotation, threshold)
-        return pd.DataFrame({"code": codes(x, rotation), "changes": changes, "reach": reach})
+        changes, reach = search_range(differing_share(x, first, threshold), first.bits, width, tables)
+        return pd.DataFrame({"code": codes(x, first), "parts": list(parts(x, rotations, width, tables)), "changes": changes, "reach": reach})
 
     coded = stored(once.select("node", "label", _scaled("vector").alias("vector"), code("vector").alias("at")).select("node", "label", "vector", "at.*"), "codes")
-    part = lambda a, b: F.shiftrightunsigned("code", a).bitwiseAND(F.lit((1 << (b - a)) - 1))
-    parts = [(i, a, b) for i, (a, b) in enumerate(part_bounds(rotation.bits)) if b > a]
-    table = F.explode(F.array(*[F.struct(F.lit(i).alias("table"), part(a, b).alias("part")) for i, a, b in parts]))
-
-    def changed(i: int, a: int, b: int) -> Column:
-        """The part with up to ``changes`` of its bits changed."""
-        masks = [sum(1 << j for j in on) for n in range(MAX_CHANGES + 1) for on in combinations(range(b - a), n)]
-        wanted = F.element_at(F.array(*[F.lit(sum(comb(b - a, k) for k in range(n + 1))) for n in range(1, MAX_CHANGES + 1)]), F.col("changes"))
-        return F.transform(F.slice(F.lit(masks).cast("array<bigint>"), 1, wanted), lambda m: F.struct(F.lit(i).alias("table"), part(a, b).bitwiseXOR(m).alias("part")))
-
-    probe = F.explode(F.flatten(F.array(*[changed(*p) for p in parts])))
-    index = coded.select(F.col("node").alias("b"), "label", F.col("code").alias("code_b"), table.alias("at")).select("b", "label", "code_b", "at.*")
-    probes = coded.where("changes > 0").select(
-        F.col("node").alias("a"), "label", F.col("code").alias("code_a"), "reach", probe.alias("at")).select("a", "label", "code_a", "reach", "at.*")
+    masks = [sum(1 << j for j in on) for n in range(min(MAX_CHANGES, width) + 1) for on in combinations(range(width), n)]
+    wanted = F.element_at(F.array(*[F.lit(_keys(width, n)) for n in range(MAX_CHANGES + 1)]), F.col("changes") + 1)
+    changed = F.slice(F.lit(masks).cast("array<bigint>"), 1, wanted)
+    index = coded.select(F.col("node").alias("b"), "label", F.col("code").alias("code_b"), F.posexplode("parts").alias("table", "part"))
+    probes = coded.where("changes >= 0").select(
+        F.col("node").alias("a"), "label", F.col("code").alias("code_a"), "reach", changed.alias("masks"), F.posexplode("parts").alias("table", "part"),
+    ).select("a", "label", "code_a", "reach", "table", F.explode(F.transform("masks", lambda m: F.col("part").bitwiseXOR(m))).alias("part"))
     met = probes.join(index, ["label", "table", "part"]).where(
         (F.col("a") < F.col("b")) & (F.bit_count(F.col("code_a").bitwiseXOR(F.col("code_b"))) <= F.col("reach"))).select("a", "b").distinct()
-    central = coded.where("changes = 0").select(F.col("node").alias("a"), "label")
+    central = coded.where("changes < 0").select(F.col("node").alias("a"), "label")
     if central.limit(1).count():
         met = met.unionByName(central.join(coded.select(F.col("node").alias("b"), "label"), "label").where("a <> b").select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()

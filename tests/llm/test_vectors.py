@@ -94,6 +94,29 @@ def test_links_of_vectors_with_a_common_part(spark, common):
     assert links > 500 and 0.98 * links <= found <= links
 
 
+def test_tables_stay_selective_as_vectors_grow():
+    """Ten times the vectors: each still meets about as many others, and near copies are still found."""
+    rng = np.random.default_rng(12)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    met = []
+    for n in (4000, 40_000):
+        own = unit(rng.standard_normal((n, 64)))
+        near = unit(0.935 * own[:500] + np.sqrt(1 - 0.935**2) * unit(rng.standard_normal((500, 64))))
+        x = np.vstack([own, near])
+        sample = x[rng.permutation(len(x))[:5000]]
+        rotation = embedding_dedup.learn_rotation(sample)
+        share = embedding_dedup.differing_share(x, rotation, 0.93)
+        width, tables = embedding_dedup.choose_tables(len(x), float(np.quantile(share, 0.95)), rotation.bits)
+        more = -(-tables // (rotation.bits // width))
+        parts = embedding_dedup.parts(x, [rotation] + [embedding_dedup.learn_rotation(sample, seed=3 + i) for i in range(1, more)], width, tables)
+        changes, _ = embedding_dedup.search_range(share, rotation.bits, width, tables)
+        alike = lambda a, b, changes=changes, parts=parts: np.bitwise_count((parts[a] ^ parts[b]).view(np.uint64)) <= changes[a, None]
+        links = np.flatnonzero((own[:500] * near).sum(axis=1) >= 0.93)
+        assert len(links) > 250 and alike(links, links + n).any(axis=1).mean() >= 0.99
+        met.append(np.mean([alike(np.full(len(x), a), np.arange(len(x))).sum() for a in range(600, 640)]))
+    assert met[1] < 2 * met[0] and met[1] < 0.01 * 40_000
+
+
 def test_dedup_of_nothing(spark):
     df = spark.createDataFrame([(1, None, 1), (None, [0.0], None)], "vec_id long, embedding array<float>, label int")
     assert sorted(map(tuple, embedding_dedup.near_duplicate_vectors(df).collect()), key=str) == [(1, 0, 1, True), (None, 0, None, True)]
