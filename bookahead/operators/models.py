@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookahead.operators.calendar import usable_lead_times
-from bookahead.operators.transitions import DATE_KEY, _with_previous, snapshot_states
+from bookahead.operators.transitions import DATE_KEY, night_states, _with_previous
 
 SPLIT_DATE = dt.date(2019, 7, 1)
 SHRINK = 20.0
@@ -62,7 +62,8 @@ def _score(rows: DataFrame, fitted: DataFrame, levels: list[list[str]], shrink:
     for i, keys in enumerate(levels):
         level = fitted.where(F.col("gid") == _gid(keys, cols)).select(
             *keys, F.col("s").alias(f"s{i}"), F.col("n").alias(f"n{i}"))
-        out = out.join(level, keys, "left")
+        # a cell a row: small beside the rows it is joined to, whatever the planner makes of the input's size
+        out = out.join(F.broadcast(level), keys, "left")
         s = F.coalesce(F.col(f"s{i}"), F.lit(0.0))
         n = F.coalesce(F.col(f"n{i}"), F.lit(0))
         est = (s + F.lit(shrink) * est) / (n + F.lit(shrink))
@@ -89,7 +90,7 @@ def lead_time_model(history: DataFrame, split: dt.date = SPLIT_DATE, shrink: flo
 
 def booking_pairs(calendar: DataFrame) -> DataFrame:
     """Consecutive snapshot pairs of a stay date that start open, labelled ``booked``."""
-    pairs = _with_previous(snapshot_states(calendar), ["is_open"]).where(F.col("prev_is_open"))
+    pairs = _with_previous(night_states(calendar), ["is_open"]).where(F.col("prev_is_open"))
     return pairs.select(
         *DATE_KEY, F.col("prev_scrape").alias("open_scrape"), F.col("scrape_date").alias("next_scrape"),
         (~F.col("is_open")).alias("booked"),
@@ -103,14 +104,17 @@ def booking_probability_model(calendar: DataFrame, split: dt.date = SPLIT_DATE,
     and the weeks until the next snapshot; learned on pairs whose later
     snapshot is before ``split`` and scored on pairs starting on or after it.
     """
-    pairs = booking_pairs(calendar).select(
-        "*",
-        F.floor(F.datediff("date", "open_scrape") / 7).alias("ahead"),
-        F.floor(F.datediff("next_scrape", "open_scrape") / 7).alias("gap"),
-        F.col("booked").cast("double").alias("y"),
-    )
-    train = pairs.where(F.col("next_scrape") < F.lit(split))
-    test = pairs.where(F.col("open_scrape") >= F.lit(split))
+    def pairs(snapshots: F.Column) -> DataFrame:
+        return booking_pairs(calendar.where(snapshots)).select(
+            "*",
+            F.floor(F.datediff("date", "open_scrape") / 7).alias("ahead"),
+            F.floor(F.datediff("next_scrape", "open_scrape") / 7).alias("gap"),
+            F.col("booked").cast("double").alias("y"),
+        )
+
+    # both snapshots of a pair lie on the same side of the split, so each side is compared by itself
+    train = pairs(F.col("scrape_date") < F.lit(split))
+    test = pairs(F.col("scrape_date") >= F.lit(split))
     levels = [["ahead"], ["city", "ahead"], ["city", "ahead", "gap"]]
     scored = _score(test, _fit(train, "y", levels), levels, shrink)
     return scored.select(

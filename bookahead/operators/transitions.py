@@ -5,35 +5,41 @@ A listing-date's *state* in a snapshot is open when any of its rows there has
 Comparisons of consecutive snapshots are windows partitioned by
 (city, listing, stay date) over the per-snapshot states: such a partition
 holds at most one row per snapshot, so no partition grows with a city's size.
-The states are aggregated first, with map-side partial aggregation, so even a
-snapshot file stored many times over is reduced before any shuffle.
+Openness is shuffled as packed nights, a bit each, and unpacked where all
+snapshots of a night meet; rows with a price are shuffled once, to the task of their night.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from bookahead.functions.bands import lead_band
 from bookahead.functions.parse import parse_nights
-from bookahead.operators.calendar import CLOSED, lead_time_expr
+from bookahead.operators.calendar import CLOSED, by_block, lead_time_expr, packed_nights, unpack_nights
 
 DATE_KEY = ["city", "listing_id", "date"]
 
 
-def snapshot_states(calendar: DataFrame, with_price: bool = False) -> DataFrame:
-    """One row per (city, listing, stay date, scrape date): ``is_open`` and ``price``."""
-    aggs = [F.max(F.col("available") == "t").alias("is_open")]
-    if with_price:
-        aggs.append(F.min("price").alias("price"))
-    return calendar.groupBy(*DATE_KEY, "scrape_date").agg(*aggs).select(
-        *DATE_KEY, "scrape_date", F.coalesce("is_open", F.lit(False)).alias("is_open"),
-        *(["price"] if with_price else []),
-    )
+def night_states(calendar: DataFrame) -> DataFrame:
+    """:func:`snapshot_states` with the ``block`` that a night is packed in, by which rows are spread over the tasks."""
+    packed = by_block(packed_nights(calendar)).withColumn("shown", F.col("open").bitwiseOR(F.col("closed")))
+    return unpack_nights(packed, "shown").select(*DATE_KEY, "block", "scrape_date", (F.getbit("open", F.col("bit")) == 1).alias("is_open"))
+
+
+def snapshot_states(calendar: DataFrame) -> DataFrame:
+    """One row per (city, listing, stay date, scrape date): ``is_open``."""
+    return night_states(calendar).drop("block")
+
+
+def through_snapshots(states: DataFrame) -> WindowSpec:
+    """A night's snapshots in order; ids come first since they tell rows apart soonest when sorting."""
+    return Window.partitionBy(*[c for c in ("listing_id", "date", "city", "block") if c in states.columns]).orderBy("scrape_date")
 
 
 def _with_previous(states: DataFrame, cols: list[str]) -> DataFrame:
-    w = Window.partitionBy(*DATE_KEY).orderBy("scrape_date")
+    w = through_snapshots(states)
     return states.select(
         "*", F.lag("scrape_date").over(w).alias("prev_scrape"), *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols]
     )
@@ -45,7 +51,7 @@ def booking_events(calendar: DataFrame) -> DataFrame:
     ``lead_upper`` bounds the booking lead: it happened less than that many
     days before the stay.
     """
-    pairs = _with_previous(snapshot_states(calendar), ["is_open"])
+    pairs = _with_previous(night_states(calendar), ["is_open"])
     return pairs.where(F.col("prev_is_open") & ~F.col("is_open")).select(
         *DATE_KEY,
         F.col("prev_scrape").alias("open_scrape"),
@@ -56,7 +62,7 @@ def booking_events(calendar: DataFrame) -> DataFrame:
 
 def reopened_dates(calendar: DataFrame) -> DataFrame:
     """Consecutive snapshots where a stay date went from closed to open."""
-    pairs = _with_previous(snapshot_states(calendar), ["is_open"])
+    pairs = _with_previous(night_states(calendar), ["is_open"])
     return pairs.where(~F.col("prev_is_open") & F.col("is_open")).select(
         *DATE_KEY,
         F.col("prev_scrape").alias("closed_scrape"),
@@ -67,8 +73,9 @@ def reopened_dates(calendar: DataFrame) -> DataFrame:
 
 def calendar_price_changes(priced_calendar: DataFrame) -> DataFrame:
     """Price changes between consecutive snapshots that hold a price."""
-    states = snapshot_states(priced_calendar.where(F.col("price").isNotNull()), with_price=True)
-    pairs = _with_previous(states.select(*DATE_KEY, "scrape_date", "price"), ["price"])
+    priced = priced_calendar.where(F.col("price").isNotNull()).select(*DATE_KEY, "scrape_date", "price")
+    states = priced.groupBy(*DATE_KEY, "scrape_date").agg(F.min("price").alias("price"))
+    pairs = _with_previous(states, ["price"])
     return pairs.where(F.col("prev_price") != F.col("price")).select(
         *DATE_KEY, "scrape_date", "prev_scrape",
         F.col("prev_price").alias("old_price"), F.col("price").alias("new_price"),
@@ -138,7 +145,7 @@ def booking_curve(calendar: DataFrame) -> DataFrame:
     once under ``weeks_ahead = (date - open snapshot) // 7``
     (negative when the stay lies before the snapshot); ``booked`` counts the pairs whose later snapshot shows it closed.
     """
-    pairs = _with_previous(snapshot_states(calendar), ["is_open"]).where(F.col("prev_is_open"))
+    pairs = _with_previous(night_states(calendar), ["is_open"]).where(F.col("prev_is_open"))
     weeks = F.floor(F.datediff("date", "prev_scrape") / 7).cast("int")
     return pairs.groupBy("city", weeks.alias("weeks_ahead")).agg(
         F.count(F.lit(1)).alias("open_pairs"),
@@ -241,8 +248,9 @@ def listing_lifespans(calendar: DataFrame) -> DataFrame:
 
 def snapshot_contradictions(calendar: DataFrame) -> DataFrame:
     """Per snapshot the nights whose nearest states before and after agree, and how many of them it shows otherwise."""
-    through = Window.partitionBy(*DATE_KEY).orderBy("scrape_date")
-    sides = snapshot_states(calendar).select(
+    states = night_states(calendar)
+    through = through_snapshots(states)
+    sides = states.select(
         "city", "scrape_date", "is_open", F.lag("is_open").over(through).alias("earlier"), F.lead("is_open").over(through).alias("later"))
     agree = F.col("earlier") == F.col("later")
     return sides.groupBy("city", "scrape_date").agg(

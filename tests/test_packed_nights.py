@@ -6,6 +6,7 @@ import datetime as dt
 from contextlib import contextmanager
 
 from bookahead.operators import calendar as cal
+from bookahead.operators import models
 from bookahead.operators import requests as rq
 from tests.test_plans import plan
 
@@ -60,6 +61,16 @@ def test_history_of_chosen_nights(spark):
     assert [r["lead_time"] for r in cal.history_from_rows(raw_rows(spark), only=only).collect()] == [70]
 
 
+def test_a_year_of_nights_is_few_rows(spark):
+    assert cal.packed_nights(typed(spark, [(n, "t") for n in range(365)])).count() <= 7
+
+
+def test_model_cells_are_broadcast_on_large_tables(spark):
+    with without_broadcasts(spark):
+        p = plan(models.booking_probability_model(typed(spark, [(n, "t") for n in range(9)])))
+    assert "SortMergeJoin" not in p
+
+
 def test_answers_share_the_history(spark):
     visits = spark.createDataFrame(
         [(1, "https://www.stayhub.example/rooms/1", "2020-05-08", dt.datetime(2020, 1, 1))],
