@@ -271,17 +271,21 @@ def unbookable_open_nights(calendar: DataFrame) -> DataFrame:
     lasts to the end of the listing's calendar may go on beyond it, so all its nights can be
     booked.  Windows hold one listing's calendar in one snapshot.
     """
-    listing = ["city", "scrape_date", "listing_id"]
-    nights = calendar.groupBy(*listing, "date").agg(
+    listing = ["listing_id", "scrape_date", "city"]
+    # one shuffle brings a calendar together for the aggregate and all windows
+    nights = calendar.repartition(*listing).groupBy(*listing, "date").agg(
         F.coalesce(F.max(F.col("available") == "t"), F.lit(False)).alias("is_open"),
         F.coalesce(F.min(parse_nights("minimum_nights")), F.lit(1)).alias("min_stay"),
     ).select("*", F.unix_date("date").alias("day"))
-    opened = nights.select("*", F.max("day").over(Window.partitionBy(*listing)).alias("last")).where("is_open")
+    # windows in the order of days share one sort
+    by_day = Window.partitionBy(*listing).orderBy("day")
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opened = nights.select("*", F.max("day").over(whole).alias("last")).where("is_open")
     # neighbouring days keep the same distance from their rank
-    stretches = opened.select("*", (F.col("day") - F.row_number().over(Window.partitionBy(*listing).orderBy("day"))).alias("stretch"))
+    stretches = opened.select("*", (F.col("day") - F.row_number().over(by_day)).alias("stretch"))
     stretch = Window.partitionBy(*listing, "stretch")
     earliest_leave = F.min(F.col("day") + F.least("min_stay", F.lit(_ENDLESS))).over(stretch.orderBy("day"))
-    return stretches.select("*", F.max("day").over(stretch).alias("end"), earliest_leave.alias("leave")).where(
+    return stretches.select("*", earliest_leave.alias("leave")).select("*", F.max("day").over(stretch).alias("end")).where(
         "end < last and leave > end + 1").select("city", "scrape_date", "listing_id", "date", "min_stay")
 
 

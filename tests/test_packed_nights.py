@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from bookahead.operators import calendar as cal
 from bookahead.operators import models
 from bookahead.operators import requests as rq
+from bookahead.operators import transitions as tr
 from tests.test_plans import plan
 
 DAY = dt.date(2019, 3, 1)
@@ -71,6 +72,12 @@ def test_model_cells_are_broadcast_on_large_tables(spark):
     assert "SortMergeJoin" not in p
 
 
+def test_unbookable_nights_need_one_shuffle(spark):
+    out = tr.unbookable_open_nights(typed(spark, [(0, "t"), (1, "f"), (2, "t"), (3, "t"), (4, "f")]))
+    assert plan(out).split("\n\n")[0].count("Exchange") == 1
+    assert [r["date"] for r in out.collect()] == [DAY]
+
+
 def test_answers_share_the_history(spark):
     visits = spark.createDataFrame(
         [(1, "https://www.stayhub.example/rooms/1", "2020-05-08", dt.datetime(2020, 1, 1))],
