@@ -17,7 +17,7 @@ from pyspark.sql.window import WindowSpec
 
 from bookahead.functions.bands import lead_band
 from bookahead.functions.parse import parse_nights
-from bookahead.operators.calendar import CLOSED, by_block, lead_time_expr, packed_nights, unpack_nights
+from bookahead.operators.calendar import CLOSED, block_nights, by_block, lead_time_expr, packed_nights, unpack_nights
 
 DATE_KEY = ["city", "listing_id", "date"]
 
@@ -156,19 +156,14 @@ def booking_curve(calendar: DataFrame) -> DataFrame:
 def occupancy_by_snapshot(calendar: DataFrame, horizon_days: int = 30) -> DataFrame:
     """Per snapshot and listing, how many of the next 30 stay dates were closed.
 
-    The sets collected per group hold at most ``horizon_days`` dates, so the
-    aggregate stays small however long a calendar is.
+    Nights are counted as bits, so repeated rows count once.
     """
-    ahead = F.datediff("date", "scrape_date")
-    inside = (ahead >= 0) & (ahead <= horizon_days - 1)
-    agg = calendar.groupBy("city", "scrape_date", "listing_id").agg(
-        F.collect_set(F.when(inside, F.col("date"))).alias("days"),
-        F.collect_set(F.when(inside & (F.col("available") == "t"), F.col("date"))).alias("open_days"),
-    )
-    return agg.select(
-        "city", "scrape_date", "listing_id",
-        F.size("days").cast("int").alias("days_30"),
-        (F.size("days") - F.size("open_days")).cast("int").alias("closed_30"),
+    scraped = F.unix_date("scrape_date")
+    inside = block_nights(scraped, scraped + F.lit(horizon_days - 1))
+    shut = F.col("closed").bitwiseAND(F.bitwise_not("open"))
+    return packed_nights(calendar).groupBy("city", "scrape_date", "listing_id").agg(
+        F.sum(F.bit_count(F.col("open").bitwiseOR(F.col("closed")).bitwiseAND(inside))).cast("int").alias("days_30"),
+        F.sum(F.bit_count(shut.bitwiseAND(inside))).cast("int").alias("closed_30"),
     )
 
 

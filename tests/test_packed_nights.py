@@ -72,6 +72,12 @@ def test_model_cells_are_broadcast_on_large_tables(spark):
     assert "SortMergeJoin" not in p
 
 
+def test_occupancy_collects_no_dates(spark):
+    out = tr.occupancy_by_snapshot(typed(spark, [(-1, "f"), (0, "t"), (1, "f"), (1, "f"), (29, "f"), (29, "t"), (30, "f")]))
+    assert "collect_set" not in plan(out)
+    assert [(r["days_30"], r["closed_30"]) for r in out.collect()] == [(3, 1)]
+
+
 def test_unbookable_nights_need_one_shuffle(spark):
     out = tr.unbookable_open_nights(typed(spark, [(0, "t"), (1, "f"), (2, "t"), (3, "t"), (4, "f")]))
     assert plan(out).split("\n\n")[0].count("Exchange") == 1
