@@ -169,11 +169,12 @@ def occupancy_by_snapshot(calendar: DataFrame, horizon_days: int = 30) -> DataFr
 
 def calendar_completeness(calendar: DataFrame, window_days: int = 365) -> DataFrame:
     """Listing calendars in a snapshot that are short, repeated or outside the window."""
-    out = (F.col("date") < F.col("scrape_date")) | (F.col("date") > F.date_add("scrape_date", window_days - 1))
-    agg = calendar.groupBy("city", "scrape_date", "listing_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("date").alias("dates"),
-        F.count_distinct(F.when(out, F.col("date"))).alias("out_of_window"),
+    scraped, shown = F.unix_date("scrape_date"), F.col("open").bitwiseOR(F.col("closed"))
+    outside = F.bitwise_not(block_nights(scraped, scraped + F.lit(window_days - 1)))
+    agg = packed_nights(calendar).groupBy("city", "scrape_date", "listing_id").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.bit_count(shown)).alias("dates"),
+        F.sum(F.bit_count(shown.bitwiseAND(outside))).alias("out_of_window"),
     )
     return agg.where(
         (F.col("dates") < window_days) | (F.col("rows") > F.col("dates")) | (F.col("out_of_window") > 0)

@@ -78,6 +78,12 @@ def test_occupancy_collects_no_dates(spark):
     assert [(r["days_30"], r["closed_30"]) for r in out.collect()] == [(3, 1)]
 
 
+def test_completeness_counts_without_copying_rows(spark):
+    out = tr.calendar_completeness(typed(spark, [(-1, "t"), (0, "t"), (0, "t"), (364, "f"), (365, "f"), (9000, "f")]))
+    assert "Expand" not in plan(out)
+    assert [(r["rows"], r["dates"], r["out_of_window"]) for r in out.collect()] == [(6, 5, 3)]
+
+
 def test_unbookable_nights_need_one_shuffle(spark):
     out = tr.unbookable_open_nights(typed(spark, [(0, "t"), (1, "f"), (2, "t"), (3, "t"), (4, "f")]))
     assert plan(out).split("\n\n")[0].count("Exchange") == 1
