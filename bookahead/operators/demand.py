@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookahead.operators.transitions import DATE_KEY, city_snapshots_from, snapshot_states
+from bookahead.operators.transitions import city_snapshots_from, night_states, snapshot_states, through_snapshots
 
 # how far the mean log-likelihood may stay below its maximum
 TOLERANCE = 5e-5
@@ -28,10 +28,10 @@ def booking_lead_ranges(calendar: DataFrame) -> DataFrame:
     was booked after its last open snapshot and not after the next one; one that
     was never seen open, before its first snapshot (``high`` is null).
     """
-    states = snapshot_states(calendar.where(F.col("date") >= F.col("scrape_date")))
-    nxt = F.lead("scrape_date").over(Window.partitionBy(*DATE_KEY).orderBy("scrape_date"))
+    states = night_states(calendar.where(F.col("date") >= F.col("scrape_date")))
+    nxt = F.lead("scrape_date").over(through_snapshots(states))
     opened = F.when(F.col("is_open"), F.struct("scrape_date", "next"))
-    nights = states.withColumn("next", nxt).groupBy(*DATE_KEY).agg(F.max(opened).alias("last"), F.min("scrape_date").alias("first"))
+    nights = states.withColumn("next", nxt).groupBy("listing_id", "date", "city", "block").agg(F.max(opened).alias("last"), F.min("scrape_date").alias("first"))
     low = F.when(F.col("last").isNull(), F.datediff("date", "first")).when(
         F.col("last.next").isNull(), 0).otherwise(F.datediff("date", "last.next"))
     return nights.groupBy("city", low.alias("low"), F.datediff("date", "last.scrape_date").alias("high")).agg(

@@ -9,7 +9,7 @@ from bookahead.operators import calendar as cal
 from bookahead.operators import models
 from bookahead.operators import requests as rq
 from bookahead.operators import transitions as tr
-from tests.test_plans import plan
+from tests.test_plans import _first_exchange_child, plan
 
 DAY = dt.date(2019, 3, 1)
 
@@ -90,6 +90,13 @@ def test_unbookable_nights_need_one_shuffle(spark):
     assert [r["date"] for r in out.collect()] == [DAY]
 
 
+def test_booking_leads_are_compared_as_packed_nights(spark):
+    from bookahead.operators import demand
+
+    p = plan(demand.booking_lead_ranges(typed(spark, [(0, "t")])))
+    assert "bit_or" in p and "HashAggregate" in _first_exchange_child(p)
+
+
 def test_answers_share_the_history(spark):
     visits = spark.createDataFrame(
         [(1, "https://www.stayhub.example/rooms/1", "2020-05-08", dt.datetime(2020, 1, 1))],
