@@ -33,6 +33,11 @@ def snapshot_states(calendar: DataFrame) -> DataFrame:
     return night_states(calendar).drop("block")
 
 
+def _by_night(calendar: DataFrame) -> DataFrame:
+    """All rows of a night in one task, so that what follows needs no other shuffle."""
+    return calendar.repartition("listing_id", "date", "city")
+
+
 def through_snapshots(states: DataFrame) -> WindowSpec:
     """A night's snapshots in order; ids come first since they tell rows apart soonest when sorting."""
     return Window.partitionBy(*[c for c in ("listing_id", "date", "city", "block") if c in states.columns]).orderBy("scrape_date")
@@ -74,7 +79,7 @@ def reopened_dates(calendar: DataFrame) -> DataFrame:
 def calendar_price_changes(priced_calendar: DataFrame) -> DataFrame:
     """Price changes between consecutive snapshots that hold a price."""
     priced = priced_calendar.where(F.col("price").isNotNull()).select(*DATE_KEY, "scrape_date", "price")
-    states = priced.groupBy(*DATE_KEY, "scrape_date").agg(F.min("price").alias("price"))
+    states = _by_night(priced).groupBy(*DATE_KEY, "scrape_date").agg(F.min("price").alias("price"))
     pairs = _with_previous(states, ["price"])
     return pairs.where(F.col("prev_price") != F.col("price")).select(
         *DATE_KEY, "scrape_date", "prev_scrape",

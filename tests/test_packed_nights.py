@@ -90,6 +90,11 @@ def test_unbookable_nights_need_one_shuffle(spark):
     assert [r["date"] for r in out.collect()] == [DAY]
 
 
+def test_price_changes_need_one_shuffle(spark):
+    priced = typed(spark, [(0, "t")]).withColumn("price", cal.parse_price("price"))
+    assert plan(tr.calendar_price_changes(priced)).split("\n\n")[0].count("Exchange") == 1
+
+
 def test_booking_leads_are_compared_as_packed_nights(spark):
     from bookahead.operators import demand
 
