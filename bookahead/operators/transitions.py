@@ -17,7 +17,7 @@ from pyspark.sql.window import WindowSpec
 
 from bookahead.functions.bands import lead_band
 from bookahead.functions.parse import parse_nights
-from bookahead.operators.calendar import CLOSED, block_nights, by_block, lead_time_expr, packed_nights, unpack_nights
+from bookahead.operators.calendar import BLOCK_DAYS, CLOSED, block_nights, block_of, by_block, lead_time_expr, packed_nights, unpack_nights
 
 DATE_KEY = ["city", "listing_id", "date"]
 
@@ -33,6 +33,17 @@ def snapshot_states(calendar: DataFrame) -> DataFrame:
     return night_states(calendar).drop("block")
 
 
+def states_of_nights(packed: DataFrame, nights: DataFrame) -> DataFrame:
+    """:func:`snapshot_states` of the given ``nights(listing_id, date)`` only, looked up in packed rows.
+
+    No other night is unpacked.  A snapshot's packed rows may lie in several parts.
+    """
+    wanted = nights.select("listing_id", "date").distinct().withColumn("block", block_of("date"))
+    bit = F.pmod(F.unix_date("date"), F.lit(BLOCK_DAYS))
+    shown = packed.join(wanted, ["listing_id", "block"]).where(F.getbit(F.col("open").bitwiseOR(F.col("closed")), bit) == 1)
+    return shown.groupBy(*DATE_KEY, "scrape_date").agg(F.max(F.getbit("open", bit) == 1).alias("is_open"))
+
+
 def _by_night(calendar: DataFrame) -> DataFrame:
     """All rows of a night in one task, so that what follows needs no other shuffle."""
     return calendar.repartition("listing_id", "date", "city")
