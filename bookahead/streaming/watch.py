@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from bookahead.operators import calendar as cal
 from bookahead.operators import requests as rq
+from bookahead.operators import transitions as tr
 from bookahead.plans.service import LISTING_REQUESTS_SQL
 from bookahead.plans.sql_views import NORMALIZED_CALENDAR
 from bookahead.plans.workspace import work_dir
 from bookahead.sources.parquet_store import path_exists
 from bookahead.streaming.common import batch_folder, read_stream, read_upsert_log, run_to_end
 
-REQUESTS = "request_id bigint, listing_id bigint, travel_date date, requested_at timestamp_ntz, month date"
-NIGHTS = "city string, listing_id bigint, date date, scrape_date date, is_open boolean, landed timestamp_ntz, month date"
+REQUESTS = "request_id bigint, listing_id bigint, travel_date date, requested_at timestamp_ntz, block int"
+NIGHTS = "city string, listing_id bigint, scrape_date date, open bigint, closed bigint, landed timestamp_ntz, block int"
 LANDINGS = "city string, scrape_date date, landed timestamp_ntz, batch int"
 ALERTS = "request_id bigint, city string, listing_id bigint, travel_date date, reopened_at timestamp_ntz"
 
@@ -32,10 +33,10 @@ def stream_date_watch(spark: SparkSession, root: str) -> DataFrame:
     """Alert everyone who asked about a listing and a travel date each time that night reopens.
 
     Requests and calendar files arrive in one stream, in any order.  Requests and
-    nights are kept by month of stay.  Files that land from some moment on can
+    nights are kept by 64 days of stay, nights packed.  Files that land from some moment on can
     only matter to later stays, so a micro-batch never reads the requests of
-    months that had passed when its first file landed: those are forgotten.  Of the others it
-    works out anew those whose night it shows, and those whose snapshots take
+    days that had passed when its first file landed: those are forgotten.  Of the others it
+    works out anew those whose listing and days it shows, and those whose snapshots take
     another place in the order of landing because of it.
 
     New alerts go to the outbox, which a notifier reads: an alert that is there is not written
@@ -45,19 +46,19 @@ def stream_date_watch(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, root, "date_watch")
     asked, nights, landings, log = (f"{base}/{name}" for name in ("requests", "nights", "landings", "alerts"))
     outbox = outbox_path(spark, root)
-    visits, calendar = (read_stream(spark, root, name).select(F.struct("*").alias(name)) for name in ("visits", "calendar_rows"))
+    visits = read_stream(spark, root, "visits").select(F.struct("*").alias("visits"))
+    calendar = read_stream(spark, root, "calendar_rows").select(
+        F.struct("snapshot_key", "listing_id", "date", "available", "loaded_at").alias("calendar_rows"))
     # without the folders' own columns, unless they are asked for
     read = lambda path, schema: spark.read.schema(schema).parquet(path).select(*[c.split()[0] for c in schema.split(", ")])
-    night = ["listing_id", "date", "month"]
+    days = ["listing_id", "block"]
 
     def fold(df: DataFrame, batch_id: int) -> None:
         new_requests, new_nights = batch_folder(asked, batch_id), batch_folder(nights, batch_id)
         requests = rq.listing_requests(df.where("visits is not null").select("visits.*")).where("listing_id is not null and travel_date is not null")
-        requests.select("*", F.trunc("travel_date", "month").alias("month")).hint("rebalance", "month").write.partitionBy("month").parquet(new_requests)
+        requests.select("*", cal.block_of("travel_date").alias("block")).hint("rebalance", "block").write.partitionBy("block").parquet(new_requests)
         rows = cal.normalize_calendar(df.where("calendar_rows is not null").select("calendar_rows.*"), keep=("loaded_at",))
-        rows.groupBy("city", "listing_id", "date", "scrape_date").agg(
-            F.coalesce(F.max(F.col("available") == "t"), F.lit(False)).alias("is_open"), F.min("loaded_at").alias("landed"),
-        ).select("*", F.trunc("date", "month").alias("month")).hint("rebalance", "month").write.partitionBy("month").parquet(new_nights)
+        cal.packed_nights(rows, F.min("loaded_at").alias("landed")).drop("rows").hint("rebalance", "block").write.partitionBy("block").parquet(new_nights)
         arrived = read(new_nights, NIGHTS)
         _landed(arrived).write.parquet(batch_folder(landings, batch_id))
 
@@ -69,20 +70,18 @@ def stream_date_watch(spark: SparkSession, root: str) -> DataFrame:
         moved = before.join(counted, place, "left_anti").unionByName(
             counted.join(before, place, "left_anti").join(known.where(F.col("batch") < batch_id), ["city", "scrape_date"], "left_semi"))
 
-        asked_now = read(new_requests, REQUESTS).withColumn("date", F.col("travel_date"))
+        asked_now = read(new_requests, REQUESTS)
         first = arrived.agg(F.min("landed")).first()[0]
         affected = asked_now
         if first is not None:
-            live = F.col("month") >= F.lit(first.date().replace(day=1))
-            touched = arrived.where(live).select(*night)
+            live = F.col("block") >= cal.block_of(F.lit(first.date()))
+            touched = arrived.where(live).select(*days)
             if moved.limit(1).count():
-                touched = touched.unionByName(read(nights, NIGHTS).where(live).join(moved, ["city", "scrape_date"], "left_semi").select(*night))
-            waiting = read(asked, REQUESTS).where(live).withColumn("date", F.col("travel_date"))
-            affected = affected.unionByName(waiting.join(touched.distinct(), night, "left_semi"))
+                touched = touched.unionByName(read(nights, NIGHTS).where(live).join(moved, ["city", "scrape_date"], "left_semi").select(*days))
+            waiting = read(asked, REQUESTS).where(live)
+            affected = affected.unionByName(waiting.join(touched.distinct(), days, "left_semi"))
         affected = affected.dropDuplicates(["request_id"])
-        # copies of a snapshot's rows may have come in several batches
-        states = read(nights, NIGHTS).join(affected.select(*night).distinct(), night, "left_semi").groupBy(
-            "city", "listing_id", "date", "scrape_date").agg(F.max("is_open").alias("is_open"))
+        states = tr.states_of_nights(read(nights, NIGHTS), affected.withColumn("date", F.col("travel_date")))
         alerts = rq.reopening_alerts(affected, states, counted).groupBy("request_id").agg(
             F.collect_list(F.struct("city", "listing_id", "travel_date", "reopened_at")).alias("alerts"))
         result = batch_folder(log, batch_id)

@@ -12,6 +12,7 @@ import duckdb
 from bookahead.operators import calendar as cal
 from bookahead.operators import requests as rq
 from bookahead.operators import transitions as tr
+from bookahead.plans.workspace import work_dir
 from bookahead.streaming import watch
 
 from .helpers import bag
@@ -52,6 +53,8 @@ def test_alerts_are_sent_once_whatever_lands_first(spark, scratch):
     want = bag(con.execute(watch.STREAM_DATE_WATCH_SQL).fetchall())
     assert last == want != first and len(want) > 20
     assert run() == want
+    # a stored row holds all nights of a listing in a snapshot, here five
+    assert spark.read.parquet(work_dir(spark, root, "date_watch", "nights")).count() == len(nights) / 5
     outbox = spark.read.parquet(watch.outbox_path(spark, root)).select("request_id", "city", "reopened_at").collect()
     assert len(outbox) == len(set(outbox)) and {(r[0], r[1], r[4]) for r in want} <= {tuple(r) for r in outbox}
 
