@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bookahead.functions.advice import booking_status, format_response, parse_response, truncate_average
 from bookahead.functions.parse import month_of_year, parse_ymd, prior_year_date
 from bookahead.functions.urls import is_listing_page, listing_id_from_url, url_host, url_path
-from bookahead.operators.calendar import CLOSED, HISTORY_KEY, USABLE_CUTOFF, lead_time_expr, usable_lead_times
+from bookahead.operators.calendar import CLOSED, HISTORY_KEY, USABLE_CUTOFF, by_block, packed_nights, unpack_nights, usable_lead_times
 
 SITE_HOST = "www.stayhub.example"
 LISTING_PREFIX = "/rooms/"
@@ -108,14 +108,20 @@ def answers_as_of_request(requests: DataFrame, calendar: DataFrame, offset_days:
     listing and night for the lookup, and per listing and month as changes of
     the average's sum and count.  A request meets one row of each, whose list
     has at most one entry for each landing, and adds up the entries of its time.
+    Nights are shuffled packed and unpacked where all files of a listing's days meet.
     """
     req = requests.select(
         "request_id", "listing_id", "requested_at", prior_year_date("travel_date", offset_days).alias("looked_date"),
         month_of_year("travel_date").alias("month"))
     wanted = req.where(F.col("listing_id").isNotNull()).select("listing_id").distinct()
-    landed = calendar.join(wanted, "listing_id", "left_semi").groupBy(*HISTORY_KEY, "loaded_at").agg(F.min(lead_time_expr()).alias("lead"))
-    so_far = Window.partitionBy(*HISTORY_KEY).orderBy(F.asc_nulls_last("loaded_at"))
-    falls = landed.select(*HISTORY_KEY, "loaded_at", F.min("lead").over(so_far).alias("lead")).select(
+    packed = by_block(packed_nights(calendar, by=("loaded_at",)).join(wanted, "listing_id", "left_semi"))
+    shown = lambda state: F.getbit(state, F.col("bit")) == 1
+    lead = F.least(F.when(shown("open"), F.datediff("date", "scrape_date")), F.when(shown("closed"), F.lit(CLOSED)))
+    night = [*HISTORY_KEY, "block"]
+    landed = unpack_nights(packed.withColumn("shown", F.col("open").bitwiseOR(F.col("closed"))), "shown").groupBy(
+        *night, "loaded_at").agg(F.min(lead).alias("lead"))
+    so_far = Window.partitionBy(*night).orderBy(F.asc_nulls_last("loaded_at"))
+    falls = landed.select(*night, "loaded_at", F.min("lead").over(so_far).alias("lead")).select(
         "*", F.lag("lead").over(so_far).alias("was")).where("was is null or lead < was")
 
     lookup = falls.groupBy("listing_id", F.col("date").alias("looked_date")).agg(F.collect_list(F.struct("loaded_at", "lead")).alias("leads"))

@@ -50,6 +50,16 @@ def test_large_sets_of_requested_listings_do_not_shuffle_calendar_rows(spark):
     assert all("HashAggregate" in line or "Range" in line for line in below)
 
 
+def test_answers_of_earlier_times_shuffle_packed_nights(spark):
+    calendar = typed(spark, [(n, "t") for n in range(40)]).selectExpr("*", "timestamp_ntz '2019-03-02' AS loaded_at")
+    requests = spark.sql("SELECT 1L AS request_id, 1L AS listing_id, date '2020-03-03' AS travel_date, timestamp_ntz '2020-01-01' AS requested_at")
+    out = rq.answers_as_of_request(requests, calendar)
+    with without_broadcasts(spark):
+        assert "bit_or" in plan(out)
+    # 364 days before the travel date is four days after the snapshot; March leads are 0 to 30
+    assert [tuple(r) for r in out.collect()] == [(1, 4, 15, "ok", False)]
+
+
 def test_history_of_leads_beyond_the_closed_marker(spark):
     got = {r["date"].isoformat(): r["lead_time"] for r in cal.history_from_rows(raw_rows(spark)).collect()}
     assert got == {
