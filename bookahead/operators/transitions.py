@@ -7,6 +7,7 @@ Comparisons of consecutive snapshots are windows partitioned by
 holds at most one row per snapshot, so no partition grows with a city's size.
 Openness is shuffled as packed nights, a bit each, and unpacked where all
 snapshots of a night meet; rows with a price are shuffled once, to the task of their night.
+The newest states and prices are aggregated with 16 nights to a row.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from pyspark.sql.window import WindowSpec
 
 from bookahead.functions.bands import lead_band
 from bookahead.functions.parse import parse_nights
-from bookahead.operators.calendar import BLOCK_DAYS, CLOSED, block_nights, block_of, by_block, lead_time_expr, packed_nights, unpack_nights
+from bookahead.operators.calendar import (
+    BLOCK_DAYS, CLOSED, aggregate_nights, block_nights, block_of, by_block, lead_time_expr, packed_nights, unpack_nights,
+)
 
 DATE_KEY = ["city", "listing_id", "date"]
 
@@ -102,7 +105,7 @@ def calendar_price_changes(priced_calendar: DataFrame) -> DataFrame:
 _PRICES = 2 * 10**12
 
 
-def _newest() -> list:
+def _newest() -> dict:
     """The newest snapshot's openness and smallest price, each packed behind its day into one number.
 
     The maximum of a number is kept in place while rows are hashed; that of a
@@ -110,10 +113,10 @@ def _newest() -> list:
     """
     day = F.unix_date("scrape_date").cast("long")
     cents = (F.col("price") * 100).cast("long")
-    return [
-        F.max(day * 2 + F.coalesce((F.col("available") == "t").cast("long"), F.lit(0))).alias("state"),
-        F.max(day * _PRICES + (_PRICES // 2 - cents)).alias("cheapest"),
-    ]
+    return {
+        "state": (F.max, day * 2 + F.coalesce((F.col("available") == "t").cast("long"), F.lit(0))),
+        "cheapest": (F.max, day * _PRICES + (_PRICES // 2 - cents)),
+    }
 
 
 def _newest_price() -> F.Column:
@@ -129,8 +132,7 @@ def latest_calendar_state(priced_calendar: DataFrame) -> DataFrame:
     Landing order plays no part: only the scrape date decides.  One grouped
     aggregate with partial aggregation, no window.
     """
-    agg = priced_calendar.groupBy(*DATE_KEY).agg(*_newest())
-    return agg.select(
+    return aggregate_nights(priced_calendar, **_newest()).select(
         *DATE_KEY,
         F.date_from_unix_date(F.floor(F.col("state") / 2).cast("int")).alias("scrape_date"),
         (F.pmod("state", F.lit(2)) == 1).alias("is_open"),
@@ -144,9 +146,8 @@ def price_by_lead_band(priced_calendar: DataFrame) -> DataFrame:
     The history lead and the latest price share the key (city, listing, stay
     date), so both come from one aggregate instead of a join.
     """
-    per_date = priced_calendar.groupBy(*DATE_KEY).agg(
-        F.min(lead_time_expr(CLOSED)).alias("lead_time"), *_newest()
-    ).select("city", "lead_time", _newest_price().alias("price"))
+    per_date = aggregate_nights(priced_calendar, lead_time=(F.min, lead_time_expr(CLOSED)), **_newest()).select(
+        "city", "lead_time", _newest_price().alias("price"))
     return per_date.groupBy("city", lead_band("lead_time").alias("band")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("price").alias("priced"),

@@ -119,3 +119,20 @@ def test_answers_share_the_history(spark):
     req = rq.listing_requests(visits)
     got = rq.answer_requests(req, cal.history_from_rows(raw_rows(spark), only=req.where("listing_id is not null").select("listing_id")))
     assert [(r["lead_time"], r["month_avg"], r["response"]) for r in got.collect()] == [(70, 70, "70,70")]
+
+
+def test_newest_states_and_prices_travel_sixteen_nights_to_a_row(spark):
+    row = lambda month, stay, t, price: ("a", dt.date(2019, month, 1), 1, stay, t, price)
+    before_1970 = dt.date(1969, 12, 31)
+    priced = spark.createDataFrame(
+        [row(1, dt.date(2019, 5, 1), "t", "20"), row(2, dt.date(2019, 5, 1), "f", "9"), row(2, dt.date(2019, 5, 1), "f", "7"),
+         row(1, dt.date(2019, 5, 2), "t", "5"), row(2, dt.date(2019, 5, 2), None, None), row(1, before_1970, "t", "3")],
+        "city string, scrape_date date, listing_id long, date date, available string, price string",
+    ).withColumn("price", cal.parse_price("price"))
+    for out in (tr.latest_calendar_state(priced), tr.price_by_lead_band(priced)):
+        shuffled_by = [line for line in plan(out).splitlines() if "hashpartitioning(city" in line]
+        assert any("nights" in line for line in shuffled_by) and not any("date" in line for line in shuffled_by)
+    got = {r["date"]: (r["scrape_date"].month, r["is_open"], r["price"] and int(r["price"])) for r in tr.latest_calendar_state(priced).collect()}
+    assert got == {dt.date(2019, 5, 1): (2, False, 7), dt.date(2019, 5, 2): (2, False, None), before_1970: (1, True, 3)}
+    bands = tr.price_by_lead_band(priced).groupBy().sum("n", "priced").first()
+    assert tuple(bands) == (3, 2)
