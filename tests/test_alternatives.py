@@ -9,6 +9,9 @@ import random
 import pytest
 
 from bookahead.operators import alternatives
+from bookahead.plans import locations
+from tests.test_packed_nights import without_broadcasts
+from tests.test_plans import plan
 
 NIGHT = dt.date(2020, 5, 1)
 PLACE = "city string, date date, {} long, lat double, lon double"
@@ -45,3 +48,12 @@ def test_few_or_no_offers(spark):
     wanted = spark.createDataFrame([("x", NIGHT, 1, 0.0, 0.0), ("y", NIGHT, 1, 0.0, 0.0), ("z", NIGHT, 1, 0.0, 0.0)], PLACE.format("listing_id"))
     offers = spark.createDataFrame([("x", NIGHT, 2, 1.0, 1.0), ("x", NIGHT, 1, 0.0, 0.0), ("y", NIGHT, 1, 0.0, 0.0)], PLACE.format("alternative_id"))
     assert [(r.city, r.alternative_id, r.rank) for r in alternatives.nearest_open(wanted, offers).collect()] == [("x", 2, 1)]
+
+
+def test_requested_days_are_broadcast_to_the_calendar(spark, small, monkeypatch):
+    taken = []
+    monkeypatch.setattr(locations.alternatives, "closed_date_alternatives", lambda requests, states, positions: taken.append(states))
+    with without_broadcasts(spark):
+        locations.closed_date_alternatives(spark, small)
+        p = plan(taken[0])
+    assert "BroadcastHashJoin LeftSemi" in p and "SortMergeJoin" not in p
