@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from contextlib import contextmanager
 
+from pyspark.sql import functions as F
+
 from bookahead.operators import calendar as cal
 from bookahead.operators import models
 from bookahead.operators import requests as rq
@@ -50,6 +52,19 @@ def test_large_sets_of_requested_listings_do_not_shuffle_calendar_rows(spark):
     assert all("HashAggregate" in line or "Range" in line for line in below)
 
 
+def test_rows_of_other_listings_are_passed_over_before_they_are_packed(spark):
+    few = spark.range(0, 3000, 3)
+    kept = {r["id"] for r in spark.range(3000).where(cal.may_be_among(F.col("id"), few)).collect()}
+    assert kept >= set(range(0, 3000, 3)) and len(kept) < 1100
+
+    with without_broadcasts(spark):
+        history = cal.history_from_rows(raw_rows(spark), only=few.withColumnRenamed("id", "listing_id"))
+        steps = history._jdf.queryExecution().optimizedPlan().treeString().splitlines()
+        packing = max(i for i, line in enumerate(steps) if "Aggregate [city" in line)
+        assert any("Filter" in line and "scalar-subquery" in line for line in steps[packing:])
+        assert history.count() == 0
+
+
 def test_answers_of_earlier_times_shuffle_packed_nights(spark):
     calendar = typed(spark, [(n, "t") for n in range(40)]).selectExpr("*", "timestamp_ntz '2019-03-02' AS loaded_at")
     requests = spark.sql("SELECT 1L AS request_id, 1L AS listing_id, date '2020-03-03' AS travel_date, timestamp_ntz '2020-01-01' AS requested_at")
